@@ -10,15 +10,19 @@ return what was published.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.plans import analytics, layers
+from wharfline.plans import analytics, audits, clusters, delay_model, gold, history, layers, operations, repairs
 from wharfline.plans.gold import Star
 from wharfline.plans.layers import Feeds
 from wharfline.plans.silver import SILVER_BUILDERS, read_shipment_times
-from wharfline.schemas import BRONZE_TABLES
+from wharfline.schemas import BRONZE_TABLES, FEED_FILES
+from wharfline.sources import layout
 from wharfline.sources.warehouse import Warehouse
+from wharfline.streaming import shipments as streams
 
 
 def _silver(feeds: Feeds) -> dict[str, DataFrame]:
@@ -224,3 +228,248 @@ def carrier_on_time_rate(
     spark: SparkSession, source_dir: str, as_of=dt.date(2025, 7, 1), months: int = 6
 ) -> DataFrame:
     return analytics.carrier_on_time_rate(read_shipment_times(Feeds(spark, source_dir)["shipment"]), as_of, months)
+
+
+# -- extended star ------------------------------------------------------------------------------
+
+
+def _full_calendar(feeds: Feeds):
+    return gold.dim_date_full(feeds["order"], feeds["shipment"], feeds["supply_plan"])
+
+
+def dim_date_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    df, _ = _full_calendar(Feeds(spark, source_dir))
+    return Warehouse(spark).publish_one("gold", "dim_date_full", df)
+
+
+def fact_shipment_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    star = Star(_silver(feeds))
+    days, n = _full_calendar(feeds)
+    df = gold.fact_shipment_measures(star, feeds["shipment"], days, n)
+    return Warehouse(spark).publish_one("gold", "fact_shipment_measures", df)
+
+
+def fact_supply_plan_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    star = Star(_silver(feeds))
+    days, n = _full_calendar(feeds)
+    df = gold.fact_supply_plan_cycles(star, feeds["supply_plan"], days, n)
+    return Warehouse(spark).publish_one("gold", "fact_supply_plan_cycles", df)
+
+
+# -- history -------------------------------------------------------------------------------------
+
+
+def _history(feeds: Feeds) -> DataFrame:
+    return history.organization_history(feeds["organization"], feeds["organization_change"])
+
+
+def organization_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Warehouse(spark).publish_one("gold", "dim_organization_history", _history(Feeds(spark, source_dir)))
+
+
+def shipment_carrier_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return history.shipment_carrier_as_of(feeds["shipment"], _history(feeds))
+
+
+# -- audits --------------------------------------------------------------------------------------
+
+
+def _input_tables(feeds: Feeds) -> dict[str, DataFrame]:
+    return {FEED_FILES[f]: feeds[f] for f in FEED_FILES}
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.primary_key_violations(_input_tables(Feeds(spark, source_dir)))
+
+
+def standardized_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.standardized_key_collisions(_input_tables(Feeds(spark, source_dir)))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.null_profile(_input_tables(Feeds(spark, source_dir)))
+
+
+def column_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.column_distinct_profile(_input_tables(Feeds(spark, source_dir)))
+
+
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.foreign_key_violations(_input_tables(Feeds(spark, source_dir)))
+
+
+def identifier_standardization_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.identifier_standardization_report(_input_tables(Feeds(spark, source_dir)))
+
+
+def inventory_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.inventory_orphans(feeds["inventory"], feeds["product"], feeds["location"])
+
+
+def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.feed_reconciliation(_input_tables(Feeds(spark, source_dir)))
+
+
+def date_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.date_key_coverage(feeds["supply_plan"], feeds["shipment"], feeds["order"])
+
+
+def shipment_status_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.shipment_status_consistency(Feeds(spark, source_dir)["shipment"])
+
+
+def vendor_namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.vendor_namesakes(Feeds(spark, source_dir)["organization"])
+
+
+# -- repairs -------------------------------------------------------------------------------------
+
+
+def inventory_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.distinct_rows(Feeds(spark, source_dir)["inventory"])
+
+
+def supply_plan_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.distinct_rows(Feeds(spark, source_dir)["supply_plan"])
+
+
+def location_city_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a new silver location snapshot with missing cities as 'Unknown'."""
+    fixed = repairs.location_city_fill(SILVER_BUILDERS["location"](Feeds(spark, source_dir)["location"]))
+    return Warehouse(spark).publish_one("silver", "location", fixed)
+
+
+def inventory_quantity_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.inventory_quantity_clean(Feeds(spark, source_dir)["inventory"])
+
+
+def organization_text_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.organization_text_cleanup(Feeds(spark, source_dir)["organization"])
+
+
+def shipment_weight_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.shipment_weight_impute(Feeds(spark, source_dir)["shipment"])
+
+
+def shipment_mode_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.shipment_mode_impute(Feeds(spark, source_dir)["shipment"])
+
+
+def location_region_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return repairs.location_region_enrich(feeds["location"], feeds["shipment"])
+
+
+def organization_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repairs.organization_dedupe(Feeds(spark, source_dir)["organization"])
+
+
+def organization_entity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clusters.organization_entity_clusters(Feeds(spark, source_dir)["organization"])
+
+
+# -- operations ----------------------------------------------------------------------------------
+
+
+def _times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_shipment_times(Feeds(spark, source_dir)["shipment"])
+
+
+def carrier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.carrier_scorecard(_times(spark, source_dir))
+
+
+def inventory_health_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.inventory_health_by_location(Feeds(spark, source_dir)["inventory"])
+
+
+def plan_vs_inventory(spark: SparkSession, source_dir: str, as_of=dt.date(2025, 7, 1)) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return operations.plan_vs_inventory(feeds["supply_plan"], feeds["inventory"], as_of)
+
+
+def order_fulfillment_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.order_fulfillment_by_vendor(Feeds(spark, source_dir)["order"])
+
+
+def lane_transit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.lane_transit_summary(_times(spark, source_dir))
+
+
+def monthly_shipment_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.monthly_shipment_volume(_times(spark, source_dir))
+
+
+def predicted_arrival_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.predicted_arrival_accuracy(_times(spark, source_dir))
+
+
+def ship_date_adherence_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return operations.ship_date_adherence_by_vendor(feeds["order"], read_shipment_times(feeds["shipment"]))
+
+
+def order_value_by_month_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.order_value_by_month_currency(Feeds(spark, source_dir)["order"])
+
+
+def delay_quantiles_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.delay_quantiles_by_carrier(_times(spark, source_dir))
+
+
+def top_parts_on_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.top_parts_on_order_lines(Feeds(spark, source_dir)["order_product"])
+
+
+# -- layouts -------------------------------------------------------------------------------------
+
+
+def shipments_partitioned_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = SILVER_BUILDERS["shipment"](Feeds(spark, source_dir)["shipment"])
+    return layout.write_partitioned_by_month(Warehouse(spark), silver)
+
+
+def facts_clustered_by_join_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store orders and shipments bucketed on their shared identifier and join them shuffle-free."""
+    feeds = Feeds(spark, source_dir)
+    silver = _silver(feeds)
+    orders = layout.write_bucketed(spark, silver["order"], "gold", "order_by_identifier", "orderIdentifier")
+    shipments = layout.write_bucketed(spark, silver["shipment"], "gold", "shipment_by_identifier", "shipmentIdentifier")
+    return layout.clustered_order_shipment_join(orders, shipments)
+
+
+# -- streams -------------------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
+    """A stream's folder in the warehouse, one per source directory (its progress is per source)."""
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return f"{Warehouse(spark).root}/streams/{name}-{tag}"
+
+
+def shipment_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, "shipment_ingest", source_dir)
+    streams.ingest_shipments(
+        spark, source_dir, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint", pattern=FEED_FILES["shipment"] + "*"
+    )
+    return streams.read_ingested(spark, f"{root}/table")
+
+
+def carrier_on_time_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, "carrier_on_time", source_dir)
+    streams.carrier_on_time_counts(
+        spark, source_dir, f"{root}/table", f"{root}/checkpoint", pattern=FEED_FILES["shipment"] + "*"
+    )
+    return streams.read_on_time(spark, f"{root}/table")
+
+
+# -- prediction ----------------------------------------------------------------------------------
+
+
+def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delay_model.arrival_delay_forecast(_times(spark, source_dir))

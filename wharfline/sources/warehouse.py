@@ -55,7 +55,7 @@ class StagedTable:
     layer: str
     name: str
     path: str
-    fmt: str = "parquet"
+    partition_by: tuple[str, ...] = ()
 
 
 @dataclass
@@ -73,7 +73,7 @@ class Build:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.staged.append(StagedTable(layer, name, path))
+        self.staged.append(StagedTable(layer, name, path, tuple(partition_by or ())))
         return self.warehouse.spark.read.parquet(path)
 
     def staged_frame(self, layer: str, name: str) -> DataFrame:
@@ -85,7 +85,7 @@ class Build:
     def publish(self) -> None:
         """Point every staged table's catalog entry at its new snapshot."""
         for t in self.staged:
-            self.warehouse.point(t.layer, t.name, t.path)
+            self.warehouse.point(t.layer, t.name, t.path, t.partition_by)
 
 
 class Warehouse:
@@ -99,12 +99,20 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(qualified(layer, name))
 
-    def point(self, layer: str, name: str, path: str) -> None:
+    def point(self, layer: str, name: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Make ``layer.name`` read the snapshot at ``path`` (a catalog-only change)."""
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
         target = qualified(layer, name)
         escaped = path.replace("'", "\\'")
-        if self.exists(layer, name):
+        if partition_by:
+            # Partitioned tables are re-declared over the new snapshot (the partition columns
+            # are inferred from its directories) and their partitions registered; dropping an
+            # external table leaves its files alone.
+            spark.sql(f"DROP TABLE IF EXISTS {target}")
+            spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{escaped}'")
+            spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+        elif self.exists(layer, name):
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{escaped}'")
             spark.sql(f"REFRESH TABLE {target}")
         else:
