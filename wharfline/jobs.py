@@ -30,8 +30,9 @@ def _silver(feeds: Feeds) -> dict[str, DataFrame]:
 
 
 def star_from_feeds(spark: SparkSession, source_dir: str) -> Star:
+    """The star schema of the feeds for querying: dimensions numbered, facts joined but not numbered."""
     feeds = Feeds(spark, source_dir)
-    return Star(_silver(feeds))
+    return Star(_silver(feeds), number_facts=False)
 
 
 # -- layer builds ------------------------------------------------------------------------------

@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 from wharfline.functions.cleaning import date_parts, parse_timestamp
 from wharfline.operators.joins import BROADCAST_ROW_LIMIT, date_key_join, lookup_join, role_playing_join
 from wharfline.operators.keys import number_rows
-from wharfline.operators.quality import (
-    IntegrityError,
-    check_dense_key,
-    foreign_key_out_of_range,
-    null_counts,
-    unique_violations,
-)
+from wharfline.operators.quality import IntegrityError
 from wharfline.schemas import (
     GOLD_DDL,
     GOLD_FOREIGN_KEYS,
@@ -63,6 +57,9 @@ ORDER_ORG_ROLES = {k: v for k, v in SHIPMENT_ORG_ROLES.items() if k != "carrierO
 LOCATION_ROLES = {"shipFromLocationIdentifier": "shipFromLocKey", "shipToLocationIdentifier": "shipToLocKey"}
 
 
+DIMENSIONS = ("dim_product", "dim_organization", "dim_location", "dim_date")
+
+
 def _project(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in column_names(GOLD_DDL[table])])
 
@@ -86,8 +83,12 @@ class Star:
     silver: Mapping[str, DataFrame]
     broadcast_limit: int = BROADCAST_ROW_LIMIT
     rows: dict[str, int] = field(default_factory=dict)
+    # Queries that only join facts to dimensions can skip numbering the facts themselves.
+    number_facts: bool = True
 
     def _number(self, name: str, df: DataFrame, order_by, unique: bool = True) -> DataFrame:
+        if not self.number_facts and name not in DIMENSIONS:
+            return df.withColumn(GOLD_KEYS[name][0], F.lit(None).cast("long"))
         keyed, n = number_rows(df, GOLD_KEYS[name][0], order_by, unique_order=unique)
         self.rows[name] = n
         return keyed
@@ -176,48 +177,58 @@ class Star:
         return {name: self.table(name) for name in GOLD_TABLES}
 
 
-def require_plan_references(dim_supply_plan: DataFrame) -> None:
-    """A plan must resolve both its product and its location, or the build fails."""
-    missing = null_counts(dim_supply_plan, ["productKey", "locationKey"]).first()
-    if missing["productKey"] or missing["locationKey"]:
-        raise IntegrityError(
-            f"supply plans with unknown product ({missing['productKey']}) or location ({missing['locationKey']})"
-        )
+def table_checks(df: DataFrame, name: str, parent_sizes: Mapping[str, int]) -> dict:
+    """All integrity measures of one gold table in a single aggregation job."""
+    key, natural = GOLD_KEYS[name]
+    fks = GOLD_FOREIGN_KEYS.get(name, {})
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count(key).alias("keys"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.min(key).alias("lo"),
+        F.max(key).alias("hi"),
+    ]
+    if natural is not None:
+        aggs += [F.count(natural).alias("naturals"), F.count_distinct(natural).alias("distinct_naturals")]
+    for c, parent in fks.items():
+        n = parent_sizes[parent]
+        aggs.append(F.count_if(F.col(c).isNotNull() & ((F.col(c) < 1) | (F.col(c) > F.lit(n)))).alias(f"bad_{c}"))
+    if fks:
+        any_null = F.lit(False)
+        for c in fks:
+            any_null = any_null | F.col(c).isNull()
+        aggs.append(F.count_if(any_null).alias("null_keys"))
+    if name == "dim_supply_plan":
+        aggs += [F.count_if(F.col("productKey").isNull()).alias("no_product"), F.count_if(F.col("locationKey").isNull()).alias("no_location")]
+    return df.agg(*aggs).first().asDict()
 
 
 def validate_gold(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
     """Check every gold table; returns per table its row count and rows with a NULL foreign key.
 
-    Fails with ``IntegrityError`` on a non-dense surrogate key, a repeated natural key, a
-    foreign key that names no parent row or a supply plan without product or location.
+    Fails with ``IntegrityError`` on a surrogate key that is not exactly 1..N, a NULL or
+    repeated natural key, a foreign key outside its parent's key range (keys are dense, so
+    that is the same as naming no parent row) or a supply plan without product or location.
     """
     sizes: dict[str, int] = {}
     report: dict[str, dict] = {}
-    dims_first = sorted(tables, key=lambda t: t in GOLD_FOREIGN_KEYS)
-    for name in dims_first:
-        df = tables[name]
+    for name in sorted(tables, key=lambda t: t in GOLD_FOREIGN_KEYS):
+        m = table_checks(tables[name], name, sizes)
+        n = m["rows"]
         key, natural = GOLD_KEYS[name]
-        n = check_dense_key(df, key, name)
+        if n and not (m["keys"] == m["distinct_keys"] == n and m["lo"] == 1 and m["hi"] == n):
+            raise IntegrityError(f"{name}.{key} is not a dense key 1..{n}: {m}")
+        if natural is not None and not (m["naturals"] == m["distinct_naturals"] == n):
+            raise IntegrityError(f"{name}.{natural} is not a unique, non-NULL key: {m}")
+        broken = {k[4:]: v for k, v in m.items() if k.startswith("bad_") and v}
+        if broken:
+            raise IntegrityError(f"{name} has foreign keys that name no parent row: {broken}")
+        if m.get("no_product") or m.get("no_location"):
+            raise IntegrityError(
+                f"supply plans with unknown product ({m['no_product']}) or location ({m['no_location']})"
+            )
         sizes[name] = n
-        if natural is not None:
-            dupes = unique_violations(df, natural).limit(3).collect()
-            nulls = df.where(F.col(natural).isNull()).limit(1).count()
-            if dupes or nulls:
-                raise IntegrityError(f"{name}.{natural} is not a unique, non-NULL key: {dupes}")
-        fks = GOLD_FOREIGN_KEYS.get(name, {})
-        null_keys = 0
-        if fks:
-            bad = foreign_key_out_of_range(df, {c: sizes[p] for c, p in fks.items()})
-            broken = {c: v for c, v in bad.items() if v}
-            if broken:
-                raise IntegrityError(f"{name} has foreign keys that name no parent row: {broken}")
-            any_null = F.lit(False)
-            for c in fks:
-                any_null = any_null | F.col(c).isNull()
-            null_keys = df.where(any_null).count()
-        if name == "dim_supply_plan":
-            require_plan_references(df)
-        report[name] = {"row_count": n, "null_keys": null_keys}
+        report[name] = {"row_count": n, "null_keys": m.get("null_keys", 0)}
     return report
 
 

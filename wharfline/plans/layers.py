@@ -38,9 +38,14 @@ class Feeds:
 
 
 def check_bronze_key(name: str, df: DataFrame) -> None:
+    """Fail on a NULL or repeated key; one aggregation, the offending keys only on failure."""
     key = NATURAL_KEYS.get(name)
-    if key is not None:
+    if key is None:
+        return
+    m = df.agg(F.count(F.lit(1)).alias("rows"), F.count(key).alias("keys"), F.count_distinct(key).alias("distinct")).first()
+    if not (m["rows"] == m["keys"] == m["distinct"]):
         assert_no_rows(primary_key_violations(df, key), f"bronze {name}: NULL or repeated {key}")
+        raise IntegrityError(f"bronze {name}: NULL or repeated {key}")
 
 
 def stage_bronze(build: Build, bronze: Mapping[str, DataFrame], names: Iterable[str] = BRONZE_TABLES) -> dict[str, DataFrame]:
