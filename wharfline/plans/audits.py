@@ -99,11 +99,28 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def column_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL values of every column (HyperLogLog++), one scan per table."""
+def _sketchable(df: DataFrame, c: str):
+    """The column as a type the HLL sketch accepts; other types as their (exact) text form."""
+    t = df.schema[c].dataType.simpleString()
+    col = F.col(f"`{c}`")
+    return col if t in ("int", "bigint", "string", "binary") else col.cast("string")
+
+
+def column_distinct_profile(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL values of every column, one scan per table.
+
+    Each column feeds a DataSketches HLL sketch (``hll_sketch_agg``) whose state is a compact
+    binary object, so sketching every column of a wide table in one aggregation stays small;
+    with ``lg_config_k=14`` the relative standard error is about 0.8%.
+    """
     frames = []
     for table, df in tables.items():
-        wide = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"__d{i}") for i, c in enumerate(df.columns)])
+        wide = df.agg(
+            *[
+                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_config_k)), F.lit(0)).alias(f"__d{i}")
+                for i, c in enumerate(df.columns)
+            ]
+        )
         long = wide.unpivot([], [f"__d{i}" for i in range(len(df.columns))], "__col", "approx_distinct")
         names = F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.substring("__col", 4, 10).cast("int") + 1)
         frames.append(

@@ -58,7 +58,7 @@ def delivered_delays(shipment_times: DataFrame) -> DataFrame:
     ).withColumn("delay_hours", hours_between("committedTimeOfArrival", "actualTimeOfArrival"))
 
 
-def fit(training: DataFrame, prior: float = 20.0) -> DelayModel:
+def fit(training: DataFrame, prior: float = 100.0) -> DelayModel:
     """Learn group delay sums and counts at each level from rows with ``delay_hours``."""
     ensure_checkpoint_dir(training.sparkSession)
     global_mean = training.agg(F.avg("delay_hours")).first()[0] or 0.0
@@ -73,7 +73,7 @@ def in_transit(shipment_times: DataFrame) -> DataFrame:
     return shipment_times.where(F.col("actualTimeOfArrival").isNull() & F.col("committedTimeOfArrival").isNotNull())
 
 
-def arrival_delay_forecast(shipment_times: DataFrame, prior: float = 20.0) -> DataFrame:
+def arrival_delay_forecast(shipment_times: DataFrame, prior: float = 100.0) -> DataFrame:
     """Predicted delay and arrival for every shipment in transit that has a committed arrival."""
     model = fit(delivered_delays(shipment_times), prior)
     scored = model.predict(in_transit(shipment_times))
