@@ -42,6 +42,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` beside the session's reliable checkpoints and return it as read back.
+
+    Later steps read the files instead of repeating the work, also after an executor is lost, and
+    Spark knows their size when it plans joins.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
