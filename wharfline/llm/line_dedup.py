@@ -71,8 +71,10 @@ def remove_repeated_passages(
     matched = docs.join(found, same, "left").drop(own_id, own_hash)
 
     # Equal hashes of different bytes: none are to be expected, and what they mark stays.
-    said = matched.where(f"`{parts}` is not null").select(F.expr(lines_of(text_col)).alias("lines"), F.explode(parts).alias("p"))
-    said = said.select("p.hash", F.expr("transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> rtrim(s))").alias("said"))
+    said = matched.where(f"`{parts}` is not null").select(F.expr(lines_of(text_col)).alias("lines"), F.col(parts).alias("parts"))
+    # The lines are cut once per text, before its parts become rows.
+    part = "struct(p.hash, if(size(lines) > p.last, transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> rtrim(s)), null) as said)"
+    said = said.select(F.explode(F.expr(f"transform(parts, p -> {part})")).alias("part")).select("part.*")
     clashes = [r["hash"] for r in said.distinct().groupBy("hash").count().where("count > 1").collect()]
     is_copy = "p.copy" + (f" and p.hash not in ({', '.join(map(str, clashes))})" if clashes else "")
 
