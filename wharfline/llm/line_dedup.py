@@ -49,11 +49,12 @@ def passage_hashes(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_parts(hashes: DataFrame) -> DataFrame:
     """Per text: its parts that occur more than once, and of each whether this is a copy to remove."""
     numbered = saved(hashes.select(F.monotonically_increasing_id().alias("row"), "id", "text_hash", "parts"), "line-hashes")
-    parts = numbered.select("row", "id", "text_hash", F.explode("parts").alias("part"))
-    common = parts.groupBy(F.col("part.hash").alias("hash")).count().where("count > 1").select("hash")
-    places = parts.select("row", "id", "text_hash", "part.*").join(common, "hash")
-    places = saved(places, "repeated-lines")
-    kept = places.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "first")).alias("kept"))
+    parts = numbered.select("row", F.explode("parts").alias("part")).select("row", "part.*")
+    # Both groupings are written before they are joined: Spark can then split the rows of a very common line.
+    common = saved(parts.groupBy("hash").count().where("count > 1").select("hash"), "common-hashes")
+    places = parts.join(common, "hash").join(numbered.select("row", "id", "text_hash"), "row")
+    places = saved(places.drop("row"), "repeated-lines")
+    kept = saved(places.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "first")).alias("kept")), "kept-lines")
     is_kept = F.expr("id <=> kept.id and text_hash = kept.text_hash and first = kept.first")
     judged = places.join(kept, "hash").select("id", "text_hash", "first", "last", "hash", (~is_kept).alias("copy"))
     return judged.groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "last", "hash", "copy")).alias("parts"))
@@ -68,7 +69,8 @@ def remove_repeated_passages(
     own_id, own_hash, parts, lines, chunks = (free_name(docs.columns, f"__{n}") for n in ("id", "hash", "parts", "lines", "chunks"))
     found = repeated.toDF(own_id, own_hash, parts)
     same = docs[id_col].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs[text_col]) == F.col(own_hash))
-    matched = docs.join(found, same, "left").drop(own_id, own_hash)
+    # The texts are shuffled once; the comparison and the result both read what is written here.
+    matched = saved(docs.join(found, same, "left").drop(own_id, own_hash), "texts-with-copies")
 
     # Equal hashes of different bytes: none are to be expected, and what they mark stays.
     said = matched.where(f"`{parts}` is not null").select(F.expr(lines_of(text_col)).alias("lines"), F.col(parts).alias("parts"))
