@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.llm.common import free_name, table
+from wharfline.llm.common import free_name, shared_path, table
 from wharfline.sources.warehouse import saved
 
 # Ends of lines and of sentences; the mark stays with the line before it.
@@ -70,12 +70,14 @@ def remove_repeated_passages(
     found = repeated.toDF(own_id, own_hash, parts)
     same = docs[id_col].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs[text_col]) == F.col(own_hash))
     # The texts are shuffled once; the comparison and the result both read what is written here.
-    matched = saved(docs.join(found, same, "left").drop(own_id, own_hash), "texts-with-copies")
+    joined_texts, path = docs.join(found, same, "left").drop(own_id, own_hash), shared_path(docs.sparkSession, "texts-with-copies")
+    joined_texts.write.option("compression", "zstd").parquet(path)
+    matched = docs.sparkSession.read.schema(joined_texts.schema).parquet(path)
 
     # Equal hashes of different bytes: none are to be expected, and what they mark stays.
     said = matched.where(f"`{parts}` is not null").select(F.expr(lines_of(text_col)).alias("lines"), F.col(parts).alias("parts"))
     # The lines are cut once per text, before its parts become rows.
-    part = "struct(p.hash, if(size(lines) > p.last, transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> rtrim(s)), null) as said)"
+    part = "struct(p.hash, if(size(lines) > p.last, array_join(transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> rtrim(s)), ''), null) as said)"
     said = said.select(F.explode(F.expr(f"transform(parts, p -> {part})")).alias("part")).select("part.*")
     clashes = [r["hash"] for r in said.distinct().groupBy("hash").count().where("count > 1").collect()]
     is_copy = "p.copy" + (f" and p.hash not in ({', '.join(map(str, clashes))})" if clashes else "")
