@@ -42,11 +42,10 @@ def test_moving_average_matches_a_window_per_partition(spark):
             assert (pd.isna(e) and got[o] is None) or abs(got[o] - e) < 1e-9
 
 
-def test_lookup_join_splits_hot_keys_when_not_broadcast(spark):
-    # One key holds most fact rows; the dimension is treated as too big to broadcast.
+def test_lookup_join_keeps_every_row(spark):
     fact = spark.createDataFrame([("hot",)] * 500 + [("cold",), (None,), ("missing",)], "k string")
     dim = spark.createDataFrame([("hot", 1), ("cold", 2)], "nk string, key long")
-    out = lookup_join(fact, dim, "k", "nk", "key", "fk", broadcast_limit=0)
+    out = lookup_join(fact, dim, "k", "nk", "key", "fk")
     counts = {r.fk: r["count"] for r in out.groupBy("fk").count().collect()}
     assert counts == {1: 500, 2: 1, None: 2}
 

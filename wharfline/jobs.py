@@ -239,24 +239,28 @@ def _full_calendar(feeds: Feeds):
 
 
 def dim_date_full(spark: SparkSession, source_dir: str) -> DataFrame:
-    df, _ = _full_calendar(Feeds(spark, source_dir))
-    return Warehouse(spark).publish_one("gold", "dim_date_full", df)
+    return Warehouse(spark).publish_one("gold", "dim_date_full", _full_calendar(Feeds(spark, source_dir)))
+
+
+def _extended_fact(spark: SparkSession, source_dir: str, name: str, feed: str, dimensions: list[str]) -> DataFrame:
+    """Publish a fact of the extended star together with the dimensions and the calendar that its keys name."""
+    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
+    build, star = wh.build(), layers.published_star(wh, _silver(feeds))
+    days = build.stage("gold", "dim_date_full", _full_calendar(feeds))
+    build.stage("gold", name, getattr(gold, name)(star, feeds[feed], days))
+    for dimension in dimensions:
+        build.stage("gold", dimension, star.table(dimension))
+    layers.rekey_published(build, star)
+    build.publish()
+    return wh.table("gold", name)
 
 
 def fact_shipment_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds = Feeds(spark, source_dir)
-    star = Star(_silver(feeds))
-    days, n = _full_calendar(feeds)
-    df = gold.fact_shipment_measures(star, feeds["shipment"], days, n)
-    return Warehouse(spark).publish_one("gold", "fact_shipment_measures", df)
+    return _extended_fact(spark, source_dir, "fact_shipment_measures", "shipment", ["dim_organization", "dim_location"])
 
 
 def fact_supply_plan_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds = Feeds(spark, source_dir)
-    star = Star(_silver(feeds))
-    days, n = _full_calendar(feeds)
-    df = gold.fact_supply_plan_cycles(star, feeds["supply_plan"], days, n)
-    return Warehouse(spark).publish_one("gold", "fact_supply_plan_cycles", df)
+    return _extended_fact(spark, source_dir, "fact_supply_plan_cycles", "supply_plan", ["dim_product", "dim_location"])
 
 
 # -- history -------------------------------------------------------------------------------------
@@ -458,7 +462,7 @@ def shipment_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     streams.ingest_shipments(
         spark, source_dir, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint", pattern=FEED_FILES["shipment"] + "*"
     )
-    return streams.read_ingested(spark, f"{root}/table")
+    return Warehouse(spark).publish_one("silver", "shipment", streams.read_ingested(spark, f"{root}/table"))
 
 
 def carrier_on_time_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,56 +1,20 @@
-"""Key lookups and the other joins of the star schema.
+"""Key lookups and the reconciliation of identifiers.
 
-A lookup swaps a fact's natural key for a dimension's surrogate key with a left
-join, so the fact keeps every row.  The dimension side is projected to its two
-columns first.  It is broadcast only when its measured row count is under a
-limit; beyond that the join is a shuffle join, and fact keys that are hot
-enough to overload one task (a carrier that moves a tenth of all shipments) are
-split off and joined against a broadcast of just their dimension rows.  The
-number of such hot keys is bounded by construction, so that broadcast is too.
+A lookup swaps a fact's natural key for a dimension's surrogate key with one left join, so the fact keeps
+every row.  The dimension side is projected to its two columns first.  Spark picks the join: it
+broadcasts a dimension that its statistics show to be small, and splits the rows of a busy key (a carrier
+that moves a tenth of all shipments) when both sides are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension lookups with at most this many rows are broadcast (two narrow columns each).
-BROADCAST_ROW_LIMIT = 2_000_000
 
-# A fact key holding more than this share of the fact's rows is joined separately.
-HOT_KEY_SHARE = 0.01
-
-
-def _rows(df: DataFrame, known: int | None) -> int:
-    return known if known is not None else df.count()
-
-
-def hot_keys(fact: DataFrame, col: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding more than ``share`` of the fact's rows (at most 1/share of them).
-
-    Counting is a partial (map-side) aggregation, so only one row per key and partition is
-    shuffled; the driver receives at most ``1/share`` keys.
-    """
-    counted = fact.select(col.alias("__k")).where(F.col("__k").isNotNull()).groupBy("__k").count()
-    total = fact.count()
-    limit = int(1 / share) + 1
-    rows = counted.where(F.col("count") > F.lit(total * share)).limit(limit).collect()
-    return [r["__k"] for r in rows]
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str | Column,
-    dim_key: str,
-    value: str,
-    out: str,
-    dim_rows: int | None = None,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    split_hot_keys: bool = True,
-) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str | Column, dim_key: str, value: str, out: str) -> DataFrame:
     """Left-join ``dim.value`` onto ``fact`` as ``out`` where ``fact_key == dim.dim_key``.
 
     NULL when unmatched or when the fact key is NULL; the fact's row count is unchanged
@@ -58,58 +22,23 @@ def lookup_join(
     """
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     nk = f"__lookup_{out}"
-    lookup = dim.select(F.col(dim_key).alias(nk), F.col(value).alias(out))
-    rows = _rows(lookup, dim_rows)
-    if rows <= broadcast_limit:
-        return fact.join(F.broadcast(lookup), fk == F.col(nk), "left").drop(nk)
-    if split_hot_keys:
-        hot = hot_keys(fact, fk)
-        if hot:
-            is_hot = fk.isin(hot)
-            hot_part = fact.where(is_hot).join(
-                F.broadcast(lookup.where(F.col(nk).isin(hot))), fk == F.col(nk), "left"
-            )
-            cold_part = fact.where(~is_hot | fk.isNull()).join(lookup, fk == F.col(nk), "left")
-            return hot_part.unionByName(cold_part).drop(nk)
-    return fact.join(lookup, fk == F.col(nk), "left").drop(nk)
+    return fact.join(dim.select(F.col(dim_key).alias(nk), F.col(value).alias(out)), fk == F.col(nk), "left").drop(nk)
 
 
-def role_playing_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    dim_key: str,
-    value: str,
-    roles: Mapping[str, str],
-    dim_rows: int | None = None,
-    **kwargs,
-) -> DataFrame:
+def role_playing_join(fact: DataFrame, dim: DataFrame, dim_key: str, value: str, roles: Mapping[str, str]) -> DataFrame:
     """One lookup per role: ``roles`` maps a fact column to the output key column."""
-    rows = _rows(dim, dim_rows)
     for fact_col, out in roles.items():
-        fact = lookup_join(fact, dim, fact_col, dim_key, value, out, dim_rows=rows, **kwargs)
+        fact = lookup_join(fact, dim, fact_col, dim_key, value, out)
     return fact
 
 
-def date_key_join(
-    fact: DataFrame, dim_date: DataFrame, roles: Mapping[str, str], dim_rows: int | None = None
-) -> DataFrame:
-    """Look up the date key of each listed timestamp's (or date's) calendar day.
-
-    The date dimension holds at most one row per calendar day, so it is small by construction;
-    its size is still checked like any other lookup.
-    """
-    rows = _rows(dim_date, dim_rows)
+def date_key_join(fact: DataFrame, dim_date: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+    """Look up the date key of each listed timestamp's (or date's) calendar day."""
     for fact_col, out in roles.items():
-        fact = lookup_join(fact, dim_date, F.col(fact_col).cast("date"), "fullDate", "dateKey", out, dim_rows=rows)
+        fact = lookup_join(fact, dim_date, F.col(fact_col).cast("date"), "fullDate", "dateKey", out)
     return fact
 
 
-def orphan_anti_join(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """Child rows whose (non-NULL) value names no parent row; a NULL child value counts too."""
-    keys = parent.select(F.col(parent_col).alias("__parent")).distinct()
-    return child.join(keys, F.col(child_col) == F.col("__parent"), "left_anti")
-
-
 def reconcile_keys(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
     """Counts of distinct non-NULL values found on both sides, only left, and only right."""
     lv = left.select(F.col(left_col).alias("v")).where(F.col("v").isNotNull()).distinct().withColumn("l", F.lit(1))
@@ -120,32 +49,3 @@ def reconcile_keys(left: DataFrame, left_col: str, right: DataFrame, right_col:
         F.count_if(F.col("l").isNull() & F.col("r").isNotNull()).alias("right_only"),
         F.count_if(F.col("l").isNotNull() & F.col("r").isNotNull()).alias("matched"),
     )
-
-
-def as_of_join(
-    fact: DataFrame,
-    versions: DataFrame,
-    fact_key: str,
-    fact_day: str,
-    version_key: str,
-    columns: Sequence[str],
-    effective: str = "effectiveDate",
-    end: str = "endDate",
-) -> DataFrame:
-    """Attach the version in force on the fact's day: ``effective <= day < end`` (NULL end is open).
-
-    An equi-join on the key plus a range condition; versions of one key do not overlap, so each
-    fact row meets at most one version and keeps its row when there is none.
-    """
-    v = versions.select(
-        F.col(version_key).alias("__vk"),
-        F.col(effective).alias("__eff"),
-        F.col(end).alias("__end"),
-        *[F.col(c) for c in columns],
-    )
-    cond = (
-        (F.col(fact_key) == F.col("__vk"))
-        & (F.col("__eff") <= F.col(fact_day))
-        & (F.col("__end").isNull() | (F.col(fact_day) < F.col("__end")))
-    )
-    return fact.join(v, cond, "left").drop("__vk", "__end").withColumnRenamed("__eff", "version_effective_date")

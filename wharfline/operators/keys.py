@@ -3,7 +3,7 @@
 ``row_number() OVER (ORDER BY k)`` with no partition moves every row into one
 task.  Instead the rows are range-partitioned and sorted on the ordering
 columns, each row records its range bucket and its position inside it, that
-numbered table is materialized with a reliable checkpoint (so the positions are
+numbered table is written beside the reliable checkpoints (so the positions are
 fixed even if an executor is lost and tasks rerun), and the key is the bucket's
 offset plus the position.  The only data the driver sees is one row count per
 bucket.  The result equals ``row_number()`` over the same order, NULLs last; for
@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.sources.warehouse import ensure_checkpoint_dir
+from wharfline.sources.warehouse import saved
 
 _BUCKET = "__key_bucket"
 _POS = "__key_pos"
@@ -48,7 +48,6 @@ def number_rows(
     instead of landing in one task.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     order = [F.col(f"`{c}`").asc_nulls_last() for c in order_by]
     source = df
@@ -57,11 +56,12 @@ def number_rows(
         order.append(F.col(_TIE))
     ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
     bucket = F.spark_partition_id()
-    numbered = ranged.select(
+    positions = ranged.select(
         "*",
         bucket.alias(_BUCKET),
         (F.monotonically_increasing_id() - F.shiftleft(bucket.cast("long"), 33)).alias(_POS),
-    ).checkpoint(eager=True)
+    )
+    numbered = saved(positions, "numbered-rows")
     counts = dict(numbered.groupBy(_BUCKET).count().collect())
     buckets = max(counts) + 1 if counts else 0
     sizes = [counts.get(b, 0) for b in range(buckets)]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from wharfline.functions.cleaning import blank_to_null, standard_key, trim_ws
 from wharfline.operators.joins import reconcile_keys
 from wharfline.operators.quality import primary_key_violations as pk_violations
-from wharfline.plans.analytics import sized_broadcast
 from wharfline.plans.gold import order_days
 from wharfline.plans.silver import shipment_times
 from wharfline.schemas import FEED_FILES, NATURAL_KEYS, SHIPMENT_TIMES
@@ -100,10 +99,10 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _sketchable(df: DataFrame, c: str):
-    """The column as a type the HLL sketch accepts; other types as their (exact) text form."""
+    """The column as a type the HLL sketch accepts; other types as text, marked since a sketch skips empty text."""
     t = df.schema[c].dataType.simpleString()
     col = F.col(f"`{c}`")
-    return col if t in ("int", "bigint", "string", "binary") else col.cast("string")
+    return col if t in ("int", "bigint") else F.concat(F.lit("="), col.cast("string"))
 
 
 def column_distinct_profile(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
@@ -220,7 +219,6 @@ def feed_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
 def date_key_coverage(supply_plan: DataFrame, shipment: DataFrame, order: DataFrame) -> DataFrame:
     """Dated plan and shipment rows, and how many of them have a day outside the order days."""
     days = order_days(order).withColumn("__known", F.lit(True))
-    days = sized_broadcast(days)
     times = shipment_times(shipment)
     dated = shipment.select(*[times[c].cast("date").alias(c) for c in SHIPMENT_TIMES])
     ship_long = dated.unpivot([], list(SHIPMENT_TIMES), "column_name", "fullDate").select(
@@ -229,10 +227,11 @@ def date_key_coverage(supply_plan: DataFrame, shipment: DataFrame, order: DataFr
     plan_long = supply_plan.select(
         F.lit("supply_plans").alias("table_name"), F.lit("startDate").alias("column_name"), F.col("startDate").alias("fullDate")
     )
-    rows = plan_long.unionByName(ship_long).where(F.col("fullDate").isNotNull())
+    rows = plan_long.unionByName(ship_long)
     joined = rows.join(days, "fullDate", "left")
     return joined.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("dated_rows"), F.count_if(F.col("__known").isNull()).alias("missing_key")
+        F.count("fullDate").alias("dated_rows"),
+        F.count_if(F.col("fullDate").isNotNull() & F.col("__known").isNull()).alias("missing_key"),
     )
 
 

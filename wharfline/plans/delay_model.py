@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.plans.analytics import sized_broadcast
 from wharfline.plans.operations import hours_between
 from wharfline.sources.warehouse import ensure_checkpoint_dir
 
@@ -43,7 +42,7 @@ class DelayModel:
             for k in keys:
                 c = F.col(k).eqNullSafe(F.col(f"__k{i}_{k}"))
                 cond = c if cond is None else cond & c
-            out = out.join(sized_broadcast(renamed), cond, "left")
+            out = out.join(renamed, cond, "left")
             parent = F.col(f"__pred{i - 1}")
             shrunk = (F.col(f"__s{i}") + F.lit(self.prior) * parent) / (F.col(f"__n{i}") + F.lit(self.prior))
             out = out.withColumn(f"__pred{i}", F.coalesce(shrunk, parent))

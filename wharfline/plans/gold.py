@@ -3,9 +3,11 @@
 Dimensions are numbered first (by natural key) so every fact built in the same
 run resolves its natural keys to the same surrogate keys.  Facts are numbered
 on their own columns, then each foreign key is a left lookup: the fact keeps
-every row and an unmatched or NULL natural key gives a NULL key.  Dimension
-sizes come from the numbering step, so the broadcast decision of each lookup
-costs no extra job.
+every row and an unmatched or NULL natural key gives a NULL key.
+
+A dimension that is already published keeps its numbers, and new records get the next ones.  Only when
+published records are gone is it numbered anew; ``moved`` then holds the old numbers, so that published
+facts can follow.
 
 ``validate_gold`` runs the integrity checks of the published schema: surrogate
 keys dense and distinct, natural keys unique, every non-NULL foreign key inside
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.cleaning import date_parts, parse_timestamp
-from wharfline.operators.joins import BROADCAST_ROW_LIMIT, date_key_join, lookup_join, role_playing_join
+from wharfline.operators.joins import date_key_join, lookup_join, role_playing_join
 from wharfline.operators.keys import number_rows
 from wharfline.operators.quality import IntegrityError
 from wharfline.schemas import (
@@ -64,10 +66,8 @@ def _project(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in column_names(GOLD_DDL[table])])
 
 
-def calendar(days: DataFrame) -> tuple[DataFrame, int]:
-    """Number distinct days (column ``fullDate``) and add their calendar parts."""
-    keyed, n = number_rows(days, "dateKey", ["fullDate"])
-    return keyed.select("dateKey", "fullDate", *[c.alias(name) for name, c in date_parts("fullDate").items()]), n
+def with_calendar_parts(keyed_days: DataFrame) -> DataFrame:
+    return keyed_days.select("dateKey", "fullDate", *[c.alias(name) for name, c in date_parts("fullDate").items()])
 
 
 def order_days(order: DataFrame) -> DataFrame:
@@ -81,58 +81,60 @@ class Star:
     """Builds the gold tables from the silver tables of one run."""
 
     silver: Mapping[str, DataFrame]
-    broadcast_limit: int = BROADCAST_ROW_LIMIT
-    rows: dict[str, int] = field(default_factory=dict)
+    published: Mapping[str, DataFrame] = field(default_factory=dict)
+    moved: dict[str, DataFrame] = field(default_factory=dict)
     # Queries that only join facts to dimensions can skip numbering the facts themselves.
     number_facts: bool = True
 
     def _number(self, name: str, df: DataFrame, order_by, unique: bool = True) -> DataFrame:
         if not self.number_facts and name not in DIMENSIONS:
             return df.withColumn(GOLD_KEYS[name][0], F.lit(None).cast("long"))
-        keyed, n = number_rows(df, GOLD_KEYS[name][0], order_by, unique_order=unique)
-        self.rows[name] = n
-        return keyed
+        return number_rows(df, GOLD_KEYS[name][0], order_by, unique_order=unique)[0]
+
+    def _dimension(self, name: str, df: DataFrame) -> DataFrame:
+        key, natural = GOLD_KEYS[name]
+        if name in self.published:
+            old = self.published[name].select(natural, key)
+            joined = df.join(old, natural, "left").select(key, *df.columns)
+            known = joined.where(F.col(key).isNotNull())
+            if (count := old.count()) == known.count():
+                new, _ = number_rows(joined.where(F.col(key).isNull()).drop(key), key, [natural], start=count + 1)
+                return known.unionByName(new)
+            self.moved[name] = old
+        return number_rows(df, key, [natural])[0]
 
     # -- dimensions ------------------------------------------------------------------------
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._number("dim_product", self.silver["product"], ["partNumber"])
+        return self._dimension("dim_product", self.silver["product"])
 
     @cached_property
     def dim_organization(self) -> DataFrame:
-        return self._number("dim_organization", self.silver["organization"], ["organizationIdentifier"])
+        return self._dimension("dim_organization", self.silver["organization"])
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return self._number("dim_location", self.silver["location"], ["locationIdentifier"])
+        return self._dimension("dim_location", self.silver["location"])
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        df, n = calendar(order_days(self.silver["order"]))
-        self.rows["dim_date"] = n
-        return df
+        return with_calendar_parts(self._dimension("dim_date", order_days(self.silver["order"])))
 
     # -- lookups ---------------------------------------------------------------------------
 
     def _lookup(self, fact, dim_name, fact_col, out):
         dim = getattr(self, dim_name)
         key, nk = GOLD_KEYS[dim_name]
-        return lookup_join(
-            fact, dim, fact_col, nk, key, out, dim_rows=self.rows[dim_name], broadcast_limit=self.broadcast_limit
-        )
+        return lookup_join(fact, dim, fact_col, nk, key, out)
 
     def _roles(self, fact, dim_name, roles):
         dim = getattr(self, dim_name)
         key, nk = GOLD_KEYS[dim_name]
-        return role_playing_join(
-            fact, dim, nk, key, roles, dim_rows=self.rows[dim_name], broadcast_limit=self.broadcast_limit
-        )
+        return role_playing_join(fact, dim, nk, key, roles)
 
-    def _dates(self, fact, roles, dim: DataFrame | None = None, rows: int | None = None):
-        if dim is None:
-            dim, rows = self.dim_date, self.rows["dim_date"]
-        return date_key_join(fact, dim, roles, dim_rows=rows)
+    def _dates(self, fact, roles, dim: DataFrame | None = None):
+        return date_key_join(fact, self.dim_date if dim is None else dim, roles)
 
     # -- facts -----------------------------------------------------------------------------
 
@@ -253,23 +255,23 @@ def full_calendar_days(order: DataFrame, shipment: DataFrame, supply_plan: DataF
     return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("fullDate"))
 
 
-def dim_date_full(order: DataFrame, shipment: DataFrame, supply_plan: DataFrame) -> tuple[DataFrame, int]:
-    return calendar(full_calendar_days(order, shipment, supply_plan))
+def dim_date_full(order: DataFrame, shipment: DataFrame, supply_plan: DataFrame) -> DataFrame:
+    return with_calendar_parts(number_rows(full_calendar_days(order, shipment, supply_plan), "dateKey", ["fullDate"])[0])
 
 
-def fact_shipment_measures(star: Star, shipment: DataFrame, full_dates: DataFrame, full_rows: int) -> DataFrame:
+def fact_shipment_measures(star: Star, shipment: DataFrame, full_dates: DataFrame) -> DataFrame:
     """Shipments from the raw feed with status, line count, weight and units, and 8 date keys."""
     times = shipment.withColumns({c: parse_timestamp(c) for c in SHIPMENT_TIMES_ALL})
     keyed, _ = number_rows(times, "shipmentKey", ["shipmentIdentifier"])
     keyed = star._roles(keyed, "dim_organization", SHIPMENT_ORG_ROLES)
     keyed = star._roles(keyed, "dim_location", LOCATION_ROLES)
-    keyed = star._dates(keyed, SHIPMENT_DATE_ROLES, dim=full_dates, rows=full_rows)
+    keyed = star._dates(keyed, SHIPMENT_DATE_ROLES, dim=full_dates)
     return _project(keyed, "fact_shipment_measures")
 
 
-def fact_supply_plan_cycles(star: Star, supply_plan: DataFrame, full_dates: DataFrame, full_rows: int) -> DataFrame:
+def fact_supply_plan_cycles(star: Star, supply_plan: DataFrame, full_dates: DataFrame) -> DataFrame:
     """Every raw plan row with its planning cycle, product, location and full-calendar date keys."""
     keyed = star._lookup(supply_plan, "dim_product", "partNumber", "productKey")
     keyed = star._lookup(keyed, "dim_location", "locationIdentifier", "locationKey")
-    keyed = star._dates(keyed, {"startDate": "startDateKey"}, dim=full_dates, rows=full_rows)
+    keyed = star._dates(keyed, {"startDate": "startDateKey"}, dim=full_dates)
     return _project(keyed, "fact_supply_plan_cycles")

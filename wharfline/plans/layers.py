@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators.quality import IntegrityError, assert_no_rows, primary_key_violations
-from wharfline.plans.gold import Star, validate_gold
+from wharfline.plans.gold import DIMENSIONS, Star, validate_gold
 from wharfline.plans.silver import SILVER_BUILDERS
-from wharfline.schemas import BRONZE_TABLES, FEED_FILES, GOLD_FOREIGN_KEYS, GOLD_TABLES, NATURAL_KEYS
+from wharfline.schemas import BRONZE_TABLES, FEED_FILES, GOLD_FOREIGN_KEYS, GOLD_KEYS, GOLD_TABLES, NATURAL_KEYS
 from wharfline.sources.feeds import read_feed
 from wharfline.sources.warehouse import Build, Warehouse
 
@@ -63,16 +63,42 @@ def stage_silver(build: Build, bronze: Mapping[str, DataFrame], names: Iterable[
 
 def stage_gold(build: Build, silver: Mapping[str, DataFrame], names: Iterable[str] = GOLD_TABLES) -> tuple[dict[str, DataFrame], dict]:
     """Build, stage and validate gold tables; dimensions are staged before the facts that use them."""
-    star = Star(silver)
+    star = published_star(build.warehouse, silver)
     wanted = list(names)
     staged: dict[str, DataFrame] = {}
     for name in GOLD_TABLES:
         if name in wanted or any(_needs(other, name) for other in wanted):
             staged[name] = build.stage("gold", name, star.table(name))
     report = validate_gold(staged)
+    rekey_published(build, star)
     return {n: staged[n] for n in wanted}, report
 
 
+def published_star(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> Star:
+    """A star whose dimensions go on from the numbers already published."""
+    return Star(silver, {d: warehouse.table("gold", d) for d in DIMENSIONS if warehouse.exists("gold", d)})
+
+
+def rekey_published(build: Build, star: Star) -> None:
+    """Stage published facts outside this build again where a dimension was numbered anew.
+
+    A key whose record is gone becomes NULL.
+    """
+    staged = {t.name for t in build.staged if t.layer == "gold"}
+    for table, keys in GOLD_FOREIGN_KEYS.items():
+        moved = {column: dim for column, dim in keys.items() if dim in star.moved}
+        if table in staged or not moved or not build.warehouse.exists("gold", table):
+            continue
+        published = build.warehouse.table("gold", table)
+        fact = published
+        for column, dim in moved.items():
+            key, natural = GOLD_KEYS[dim]
+            new = star.table(dim).select(natural, F.col(key).alias("__new"))
+            numbers = star.moved[dim].select(natural, F.col(key).alias("__old")).join(new, natural).drop(natural)
+            fact = fact.join(numbers, F.col(column) == F.col("__old"), "left").drop(column, "__old").withColumnRenamed("__new", column)
+        build.stage("gold", table, fact.select(published.columns))
+
+
 def _needs(table: str, dim: str) -> bool:
     return dim in GOLD_FOREIGN_KEYS.get(table, {}).values()
 

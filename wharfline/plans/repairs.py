@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.cleaning import blank_to_null, clean_text, standard_key, trim_ws
-from wharfline.plans.analytics import sized_broadcast
 
 # Default written for blank organization text.
 UNKNOWN = "UNKNOWN"
@@ -23,7 +22,7 @@ def _null_safe_join(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFra
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__g_{k}"))
         cond = c if cond is None else cond & c
-    return df.join(sized_broadcast(renamed), cond, "left").drop(*[f"__g_{k}" for k in keys])
+    return df.join(renamed, cond, "left").drop(*[f"__g_{k}" for k in keys])
 
 
 def most_frequent(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:

@@ -10,6 +10,6 @@ dated AS (
   UNION ALL SELECT 'shipments', 'predictedTimeOfArrival', CAST(COALESCE(CAST(predictedTimeOfArrival AS TIMESTAMP), TIMESTAMP '1970-01-01 00:00:00') AS DATE) FROM shipments
   UNION ALL SELECT 'shipments', 'actualTimeOfArrival', CAST(COALESCE(CAST(actualTimeOfArrival AS TIMESTAMP), TIMESTAMP '1970-01-01 00:00:00') AS DATE) FROM shipments
 )
-SELECT table_name, column_name, CAST(count(*) AS BIGINT) AS dated_rows,
+SELECT table_name, column_name, CAST(count(d) AS BIGINT) AS dated_rows,
        CAST(count(*) FILTER (WHERE d NOT IN (SELECT d FROM order_days)) AS BIGINT) AS missing_key
-FROM dated WHERE d IS NOT NULL GROUP BY table_name, column_name
+FROM dated GROUP BY table_name, column_name

@@ -8,7 +8,8 @@ written, and only then points the catalog tables at the new snapshots
 resolves a table through the catalog, so it sees either the old snapshot or the
 complete new one, never a half-written directory; a failed or interrupted build
 leaves the published tables as they were, and a rerun replaces them again
-instead of appending.
+instead of appending.  Former locations are noted in the catalog while tables are
+switched, so a publish that fails or stops halfway is undone.
 
 The warehouse root defaults to the session's ``spark.sql.warehouse.dir``, the
 shared location a cluster names for managed tables.
@@ -16,12 +17,17 @@ shared location a cluster names for managed tables.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Catalog table whose properties name the tables of a publish under way and their former locations.
+JOURNAL = "warehouse_state.publishing"
+
+
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
@@ -94,9 +100,15 @@ class Build:
         raise KeyError(f"{layer}.{name} is not staged in this build")
 
     def publish(self) -> None:
-        """Point every staged table's catalog entry at its new snapshot."""
-        for t in self.staged:
-            self.warehouse.point(t.layer, t.name, t.path, t.partition_by)
+        """Point every staged table's catalog entry at its new snapshot, or none of them."""
+        self.warehouse.record_locations(self.staged)
+        try:
+            for t in self.staged:
+                self.warehouse.point(t.layer, t.name, t.path, t.partition_by)
+        except BaseException:
+            self.warehouse.undo_publish()
+            raise
+        self.warehouse.forget_locations()
 
 
 class Warehouse:
@@ -105,8 +117,46 @@ class Warehouse:
         self.root = (root or warehouse_root(spark)).rstrip("/")
 
     def build(self) -> Build:
+        """Start a build; a publish that was cut off before is undone first.  One build publishes at a time."""
+        self.undo_publish()
         return Build(self)
 
+    def _recorded(self) -> dict[str, dict]:
+        if not self.spark.catalog.tableExists(JOURNAL):
+            return {}
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {JOURNAL}").collect()
+        return {r["key"]: json.loads(r["value"]) for r in rows if r["key"].startswith("publishing.")}
+
+    def record_locations(self, staged: list[StagedTable]) -> None:
+        """Note in the catalog where the tables are read from now, all in one change."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {JOURNAL.split('.')[0]}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {JOURNAL} (table_name STRING) USING parquet")
+        notes = []
+        for t in staged:
+            note = {"layer": t.layer, "name": t.name, "path": None, "partition_by": []}
+            if self.exists(t.layer, t.name):
+                described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(t.layer, t.name)}").collect()
+                note["path"] = next(r["data_type"] for r in described if r["col_name"] == "Location")
+                note["partition_by"] = [c.name for c in self.spark.catalog.listColumns(qualified(t.layer, t.name)) if c.isPartition]
+            text = json.dumps(note).replace("\\", "\\\\").replace("'", "\\'")
+            notes.append(f"'publishing.{t.layer}.{t.name}' = '{text}'")
+        if notes:
+            self.spark.sql(f"ALTER TABLE {JOURNAL} SET TBLPROPERTIES ({', '.join(notes)})")
+
+    def undo_publish(self) -> None:
+        """Put the tables of an unfinished publish back to where they were read from before it."""
+        for note in self._recorded().values():
+            if note["path"] is None:
+                self.spark.sql(f"DROP TABLE IF EXISTS {qualified(note['layer'], note['name'])}")
+            else:
+                self.point(note["layer"], note["name"], note["path"], tuple(note["partition_by"]))
+        self.forget_locations()
+
+    def forget_locations(self) -> None:
+        if recorded := self._recorded():
+            keys = ", ".join(f"'{k}'" for k in recorded)
+            self.spark.sql(f"ALTER TABLE {JOURNAL} UNSET TBLPROPERTIES IF EXISTS ({keys})")
+
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(qualified(layer, name))
 
