@@ -50,14 +50,16 @@ def repeated_parts(hashes: DataFrame) -> DataFrame:
     """Per text: its parts that occur more than once, and of each whether this is a copy to remove."""
     numbered = saved(hashes.select(F.monotonically_increasing_id().alias("row"), "id", "text_hash", "parts"), "line-hashes")
     parts = numbered.select("row", F.explode("parts").alias("part")).select("row", "part.*")
-    # Both groupings are written before they are joined: Spark can then split the rows of a very common line.
+    # The common hashes are written before they are joined: Spark can then split the rows of a very common line.
     common = saved(parts.groupBy("hash").count().where("count > 1").select("hash"), "common-hashes")
     places = parts.join(common, "hash").join(numbered.select("row", "id", "text_hash"), "row")
     places = saved(places.drop("row"), "repeated-lines")
-    kept = saved(places.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "first")).alias("kept")), "kept-lines")
-    is_kept = F.expr("id <=> kept.id and text_hash = kept.text_hash and first = kept.first")
-    judged = places.join(kept, "hash").select("id", "text_hash", "first", "last", "hash", (~is_kept).alias("copy"))
-    return judged.groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "last", "hash", "copy")).alias("parts"))
+    kept = places.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "first", "last")).alias("kept")).select("kept.*", "hash")
+    marked = places.withColumn("copy", F.lit(True)).unionByName(kept.withColumn("copy", F.lit(False)))
+    found = marked.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("first", "last", "hash", "copy"))).alias("parts"))
+    # A part that is kept stands in its text's list twice, marked as kept and then as a copy.
+    kept_too = "p.copy and get(parts, i - 1) <=> named_struct('first', p.first, 'last', p.last, 'hash', p.hash, 'copy', false)"
+    return found.withColumn("parts", F.expr(f"filter(parts, (p, i) -> not ({kept_too}))"))
 
 
 def remove_repeated_passages(
