@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.plans import analytics, audits, clusters, delay_model, gold, history, layers, operations, repairs
+from wharfline.plans import analytics, audits, clusters, delay_model, gold, history, layers, operations, planning, repairs
 from wharfline.plans.gold import Star
 from wharfline.plans.layers import Feeds
 from wharfline.plans.silver import SILVER_BUILDERS, read_shipment_times
@@ -263,6 +263,17 @@ def fact_supply_plan_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     return _extended_fact(spark, source_dir, "fact_supply_plan_cycles", "supply_plan", ["dim_product", "dim_location"])
 
 
+def fact_shipment_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the parts that shipments list, with the product dimension that their keys name."""
+    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
+    build, star = wh.build(), layers.published_star(wh, _silver(feeds))
+    build.stage("gold", "dim_product", star.dim_product)
+    build.stage("gold", "fact_shipment_line", gold.fact_shipment_line(star, feeds["shipment"]))
+    layers.rekey_published(build, star)
+    build.publish()
+    return wh.table("gold", "fact_shipment_line")
+
+
 # -- history -------------------------------------------------------------------------------------
 
 
@@ -431,6 +442,33 @@ def top_parts_on_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.top_parts_on_order_lines(Feeds(spark, source_dir)["order_product"])
 
 
+def carrier_lane_delay_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.carrier_lane_delay_trend(_times(spark, source_dir))
+
+
+# -- planning ------------------------------------------------------------------------------------
+
+
+def inventory_days_of_cover(spark: SparkSession, source_dir: str, as_of=dt.date(2025, 7, 1)) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return planning.inventory_days_of_cover(feeds["inventory"], feeds["supply_plan"], as_of)
+
+
+def stockout_projection(spark: SparkSession, source_dir: str, as_of=dt.date(2025, 7, 1)) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return planning.stockout_projection(feeds["inventory"], feeds["supply_plan"], as_of)
+
+
+def part_vendor_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return planning.part_vendor_dependence(feeds["order_product"], feeds["order"])
+
+
+def part_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return planning.part_abc_classes(feeds["product"], feeds["order_product"])
+
+
 # -- layouts -------------------------------------------------------------------------------------
 
 

@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.functions.cleaning import date_parts, parse_timestamp
+from wharfline.functions.cleaning import date_parts, parse_timestamp, trim_ws
 from wharfline.operators.joins import date_key_join, lookup_join, role_playing_join
 from wharfline.operators.keys import number_rows
 from wharfline.operators.quality import IntegrityError
@@ -275,3 +275,22 @@ def fact_supply_plan_cycles(star: Star, supply_plan: DataFrame, full_dates: Data
     keyed = star._lookup(keyed, "dim_location", "locationIdentifier", "locationKey")
     keyed = star._dates(keyed, {"startDate": "startDateKey"}, dim=full_dates)
     return _project(keyed, "fact_supply_plan_cycles")
+
+
+def fact_shipment_line(star: Star, shipment: DataFrame) -> DataFrame:
+    """One row per entry of a shipment's manifest, such as 'PN000000001 x24', with the part's product key.
+
+    Entries are separated by ';' and numbered from 1; empty ones don't count.  An entry of any other form
+    keeps its whole text as the part number and has no quantity.
+    """
+    entries = F.filter(F.transform(F.split("manifest", ";"), trim_ws), lambda e: e != "")
+    lines = shipment.select("shipmentIdentifier", F.posexplode(entries).alias("position", "entry"))
+    form = r"^(\S+) x([0-9]+)$"
+    listed = F.col("entry").rlike(form)
+    lines = lines.select(
+        "shipmentIdentifier",
+        (F.col("position") + 1).alias("lineNumber"),
+        F.when(listed, F.regexp_extract("entry", form, 1)).otherwise(F.col("entry")).alias("partNumber"),
+        F.when(listed, F.regexp_extract("entry", form, 2).try_cast("long")).alias("quantity"),
+    )
+    return _project(star._lookup(lines, "dim_product", "partNumber", "productKey"), "fact_shipment_line")

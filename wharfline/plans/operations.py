@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.functions.cleaning import month_text, standard_key, weight_in_kg
@@ -105,6 +105,24 @@ def lane_transit_summary(shipment_times: DataFrame) -> DataFrame:
     )
 
 
+def carrier_lane_delay_trend(shipment_times: DataFrame) -> DataFrame:
+    """Mean arrival delay in days per carrier, lane and arrival month, with the change from the lane's last month.
+
+    The window runs over monthly means, so a busy lane is no longer than the calendar.
+    """
+    lane = ["carrier", "shipFromLocationIdentifier", "shipToLocationIdentifier"]
+    s = shipment_times.withColumnRenamed("carrierOrganizationIdentifier", "carrier").where(
+        "carrier is not null and committedTimeOfArrival is not null and actualTimeOfArrival is not null"
+    )
+    late = F.datediff(F.col("actualTimeOfArrival").cast("date"), F.col("committedTimeOfArrival").cast("date"))
+    months = s.groupBy(*lane, month_text("actualTimeOfArrival").alias("month")).agg(
+        F.count("*").alias("shipments"), F.avg(F.greatest(late, F.lit(0))).alias("avg_delay_days")
+    )
+    by_month = Window.partitionBy(*lane).orderBy("month")
+    change = F.col("avg_delay_days") - F.lag("avg_delay_days").over(by_month)
+    return months.select("*", F.lag("month").over(by_month).alias("previous_month"), change.alias("change"))
+
+
 def monthly_shipment_volume(shipment_times: DataFrame) -> DataFrame:
     """Shipments and kilograms per creation month and mode, with the change from the month before."""
     s = shipment_times.where(F.col("dateCreated").isNotNull()).select(

@@ -217,6 +217,7 @@ GOLD_DDL = {
         "planParentType string, planType string, quantity int, quantityUnits string, "
         "planningCycle string, source string, sourceLink string"
     ),
+    "fact_shipment_line": "shipmentIdentifier string, lineNumber int, partNumber string, quantity bigint, productKey bigint",
 }
 
 GOLD_TABLES = (
@@ -271,6 +272,7 @@ GOLD_FOREIGN_KEYS = {
         "plannedDeliveryDateKey": "dim_date",
     },
     "fact_inventory": {"productKey": "dim_product", "locationKey": "dim_location"},
+    "fact_shipment_line": {"productKey": "dim_product"},
 }
 
 
