@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.plans import analytics, audits, clusters, delay_model, gold, history, layers, operations, planning, repairs
+from wharfline.plans import analytics, audits, clusters, delay_model, gold, history, layers, operations, planning, repairs, star_reports
 from wharfline.plans.gold import Star
 from wharfline.plans.layers import Feeds
 from wharfline.plans.silver import SILVER_BUILDERS, read_shipment_times
@@ -274,6 +274,22 @@ def fact_shipment_line(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("gold", "fact_shipment_line")
 
 
+# -- reports over the published star -------------------------------------------------------------
+
+
+def shipment_reporting_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = layers.current_gold(spark, source_dir, star_reports.MART_TABLES)
+    return Warehouse(spark).publish_one("gold", "shipment_reporting_mart", star_reports.shipment_mart(star))
+
+
+def gold_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the values that break a constraint, and return the count for each constraint."""
+    values = star_reports.constrained_values(layers.current_gold(spark, source_dir))
+    wh = Warehouse(spark)
+    wh.publish_one("gold", "constraint_violations", values.where("violations > 0").drop("checked"))
+    return star_reports.constraint_report(values)
+
+
 # -- history -------------------------------------------------------------------------------------
 
 

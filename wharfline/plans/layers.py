@@ -16,7 +16,7 @@ from wharfline.operators.quality import IntegrityError, assert_no_rows, primary_
 from wharfline.plans.gold import DIMENSIONS, Star, validate_gold
 from wharfline.plans.silver import SILVER_BUILDERS
 from wharfline.schemas import BRONZE_TABLES, FEED_FILES, GOLD_FOREIGN_KEYS, GOLD_KEYS, GOLD_TABLES, NATURAL_KEYS
-from wharfline.sources.feeds import read_feed
+from wharfline.sources.feeds import feed_path, read_feed
 from wharfline.sources.warehouse import Build, Warehouse
 
 
@@ -36,6 +36,13 @@ class Feeds:
     def bronze(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in BRONZE_TABLES}
 
+    def state(self) -> str:
+        """A fingerprint of the feeds' files by name, size and time; their content is not read."""
+        paths = [feed_path(self.source_dir, name) for name in BRONZE_TABLES]
+        files = self.spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+        row = files.agg(F.count("*").alias("files"), F.bit_xor("file").alias("mix")).first()
+        return f"{row.files}:{row.mix}"
+
 
 def check_bronze_key(name: str, df: DataFrame) -> None:
     """Fail on a NULL or repeated key; one aggregation, the offending keys only on failure."""
@@ -74,6 +81,18 @@ def stage_gold(build: Build, silver: Mapping[str, DataFrame], names: Iterable[st
     return {n: staged[n] for n in wanted}, report
 
 
+def current_gold(spark: SparkSession, source_dir: str, names: Iterable[str] = GOLD_TABLES) -> dict[str, DataFrame]:
+    """The published gold tables; they are built first if one is missing or comes from other or older feeds."""
+    wh, feeds, names = Warehouse(spark), Feeds(spark, source_dir), list(names)
+    state = feeds.state()
+    if not all(wh.is_built_from("gold", n, state) for n in names):
+        build = wh.build()
+        build.source_state = state
+        stage_gold(build, {n: SILVER_BUILDERS[n](feeds[n]) for n in BRONZE_TABLES}, names)
+        build.publish()
+    return {n: wh.table("gold", n) for n in names}
+
+
 def published_star(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> Star:
     """A star whose dimensions go on from the numbers already published."""
     return Star(silver, {d: warehouse.table("gold", d) for d in DIMENSIONS if warehouse.exists("gold", d)})
@@ -137,7 +156,8 @@ def build_gold_layer(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """Build the eight star tables from silver, check them, then publish them together."""
     wh = warehouse or Warehouse(spark)
     build = wh.build()
-    bronze = Feeds(spark, source_dir).bronze()
+    feeds = Feeds(spark, source_dir)
+    build.source_state, bronze = feeds.state(), feeds.bronze()
     silver = {n: SILVER_BUILDERS[n](bronze[n]) for n in BRONZE_TABLES}
     _, report = stage_gold(build, silver)
     build.publish()
@@ -160,7 +180,9 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     """
     wh = warehouse or Warehouse(spark)
     build = wh.build()
-    bronze = stage_bronze(build, Feeds(spark, source_dir).bronze())
+    feeds = Feeds(spark, source_dir)
+    build.source_state = feeds.state()
+    bronze = stage_bronze(build, feeds.bronze())
     silver = stage_silver(build, bronze)
     stage_gold(build, silver)
     build.publish()

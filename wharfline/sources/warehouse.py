@@ -82,6 +82,8 @@ class Build:
     warehouse: "Warehouse"
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     staged: list[StagedTable] = field(default_factory=list)
+    # What the tables are built from; kept with them, so that a later run can tell whether they are up to date.
+    source_state: str = ""
 
     def stage(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as this run's snapshot of ``layer.name`` and return the written rows."""
@@ -109,6 +111,9 @@ class Build:
             self.warehouse.undo_publish()
             raise
         self.warehouse.forget_locations()
+        if self.source_state:
+            for t in self.staged:
+                self.warehouse.note_source_state(t.layer, t.name, self.source_state)
 
 
 class Warehouse:
@@ -135,8 +140,7 @@ class Warehouse:
         for t in staged:
             note = {"layer": t.layer, "name": t.name, "path": None, "partition_by": []}
             if self.exists(t.layer, t.name):
-                described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(t.layer, t.name)}").collect()
-                note["path"] = next(r["data_type"] for r in described if r["col_name"] == "Location")
+                note["path"] = self.location(t.layer, t.name)
                 note["partition_by"] = [c.name for c in self.spark.catalog.listColumns(qualified(t.layer, t.name)) if c.isPartition]
             text = json.dumps(note).replace("\\", "\\\\").replace("'", "\\'")
             notes.append(f"'publishing.{t.layer}.{t.name}' = '{text}'")
@@ -160,6 +164,21 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(qualified(layer, name))
 
+    def location(self, layer: str, name: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(layer, name)}").collect()
+        return next(r["data_type"] for r in described if r["col_name"] == "Location")
+
+    def note_source_state(self, layer: str, name: str, state: str) -> None:
+        """Note what the snapshot that the table reads now was built from; the note holds for that snapshot only."""
+        snapshot = self.location(layer, name).rsplit("/", 1)[-1]
+        self.spark.sql(f"ALTER TABLE {qualified(layer, name)} SET TBLPROPERTIES ('built_from' = '{snapshot} {state}')")
+
+    def is_built_from(self, layer: str, name: str, state: str) -> bool:
+        if not self.exists(layer, name):
+            return False
+        properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified(layer, name)}").collect()}
+        return properties.get("built_from") == f"{self.location(layer, name).rsplit('/', 1)[-1]} {state}"
+
     def point(self, layer: str, name: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
         """Make ``layer.name`` read the snapshot at ``path`` (a catalog-only change)."""
         spark = self.spark
