@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from wharfline import jobs
 from wharfline.plans import delay_model
 from wharfline.plans.layers import Feeds
-from wharfline.plans.silver import read_shipment_times
-from wharfline.sources.layout import ship_date_range
+from wharfline.plans.silver import SILVER_BUILDERS, read_shipment_times
+from wharfline.sources.layout import ship_date_range, write_partitioned_by_month
+from wharfline.sources.warehouse import Warehouse
 
 
 def plan_text(df) -> str:
@@ -25,12 +27,23 @@ def source(data_dir):
 def test_ship_date_reads_prune_month_partitions(spark, source):
     table = jobs.shipments_partitioned_by_month(spark, source)
     window = ship_date_range(table, dt.date(2024, 3, 1), dt.date(2024, 4, 15))
-    text = window._jdf.queryExecution().optimizedPlan().toString() + plan_text(window)
-    assert "ship_month" in text and "PartitionFilters" in text or "partitionFilters" in text.lower()
+    assert re.search(r"PartitionFilters: \[[^]]*ship_month", plan_text(window))
+    assert not re.search(r"PartitionFilters: \[[^]]*ship_month", plan_text(table))
     months = {r.ship_month for r in window.select("ship_month").distinct().collect()}
     assert months <= {"2024-03", "2024-04"} and months
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, source):
+    shipments = SILVER_BUILDERS["shipment"](Feeds(spark, source)["shipment"]).where("year(actualShipDate) = 2024").repartition(8)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    try:
+        table = write_partitioned_by_month(Warehouse(spark), shipments, "shipment_by_month_trial")
+        files = table.select("ship_month", F.input_file_name().alias("file")).distinct().groupBy("ship_month").count()
+        assert files.agg(F.max("count")).first()[0] > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 def test_bucketed_facts_join_without_exchange(spark, source):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

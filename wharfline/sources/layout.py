@@ -30,10 +30,10 @@ def with_ship_month(shipment_silver: DataFrame) -> DataFrame:
 def write_partitioned_by_month(warehouse: Warehouse, shipment_silver: DataFrame, name: str = "shipment_by_month") -> DataFrame:
     """Publish silver shipments partitioned by ship month; returns the published table.
 
-    Rows are repartitioned by month first so each month directory gets a few large files
-    instead of one small file per task.
+    Rows are gathered by month first, so that a month's folder gets a few large files instead of one
+    small file per task; adaptive execution gives a large month several tasks.
     """
-    rows = with_ship_month(shipment_silver).repartition("ship_month")
+    rows = with_ship_month(shipment_silver).hint("rebalance", "ship_month")
     build = warehouse.build()
     build.stage("silver", name, rows, partition_by=["ship_month"])
     build.publish()
