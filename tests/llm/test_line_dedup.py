@@ -35,6 +35,12 @@ def test_passages(spark):
     assert [t.strip() for t in cleaned(spark, rows)] == [t.strip() for t in want]
 
 
+def test_a_passage_may_end_its_text(spark):
+    one, two = sentence(60), sentence(28) + " " + sentence(28)
+    rows = [(1, "Before. " + one), (2, one + "\nAfter."), (3, one + " Later."), (4, two + "\r\nAfter."), (5, "Before. " + two)]
+    assert cleaned(spark, rows) == ["Before. " + one, "After.", "Later.", rows[3][1], "Before. "]
+
+
 def test_odd_rows(spark):
     long = lines(300)
     rows = [(None, None), (1, None), (2, ""), (3, "\n\n\n\n" * 50), (3, "\n\n\n\n" * 50), (4, long), (4, long), (None, long), (5, "a. b. " * 5)]

@@ -25,6 +25,9 @@ LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
 
 MIN_WORDS = 30
 
+# White space at the end of a line depends on what follows the passage, so it doesn't count.
+WHITE_SPACE = " \t\n\v\f\r"
+
 # Two neighbouring lines with fewer words say too little to tell passages apart.
 MIN_PAIR_WORDS = 5
 
@@ -33,10 +36,14 @@ def lines_of(text: str) -> str:
     return f"split(`{text}`, '{LINE_ENDS}')".replace("\\", "\\\\")
 
 
+def trimmed(line: str) -> str:
+    return f"trim(trailing '{WHITE_SPACE}' from {line})"
+
+
 def passage_hashes(docs: DataFrame, min_words: int) -> DataFrame:
     """Per distinct (id, text): the rolling hashes with the first and last line that each covers."""
     lines = docs.select("id", F.xxhash64("text").alias("text_hash"), F.expr(lines_of("text")).alias("lines"))
-    each = "transform(lines, s -> struct(xxhash64(rtrim(s)) as h, length(s) - length(replace(s, ' ', '')) + 1 as n))"
+    each = f"transform(lines, s -> struct(xxhash64({trimmed('s')}) as h, length(s) - length(replace(s, ' ', '')) + 1 as n))"
     hashed = lines.select("id", "text_hash", F.expr(each).alias("lines"))
     pairs = (
         "filter(transform(slice(lines, 2, size(lines)), (b, i) -> struct(i as first, i + 1 as last, "
@@ -79,7 +86,7 @@ def remove_repeated_passages(
     # Equal hashes of different bytes: none are to be expected, and what they mark stays.
     said = matched.where(f"`{parts}` is not null").select(F.expr(lines_of(text_col)).alias("lines"), F.col(parts).alias("parts"))
     # The lines are cut once per text, before its parts become rows.
-    part = "struct(p.hash, if(size(lines) > p.last, array_join(transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> rtrim(s)), ''), null) as said)"
+    part = f"struct(p.hash, if(size(lines) > p.last, array_join(transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> {trimmed('s')}), ''), null) as said)"
     said = said.select(F.explode(F.expr(f"transform(parts, p -> {part})")).alias("part")).select("part.*")
     clashes = [r["hash"] for r in said.distinct().groupBy("hash").count().where("count > 1").collect()]
     is_copy = "p.copy" + (f" and p.hash not in ({', '.join(map(str, clashes))})" if clashes else "")
