@@ -41,6 +41,18 @@ def test_a_passage_may_end_its_text(spark):
     assert cleaned(spark, rows) == ["Before. " + one, "After.", "Later.", rows[3][1], "Before. "]
 
 
+def test_short_lines_make_up_passages(spark):
+    menu = "".join(f"{sentence(n)[:-1]}\n" for n in [2] * 30 + [1, 3, 1, 1] * 5)
+    # Made-up text without spaces.
+    chinese, thai = ("".join("".join(chr(RND.randrange(low, high)) for _ in range(12)) + end for _ in range(16)) for low, high, end in [(0x4E00, 0x9000, "。"), (0xE01, 0xE2F, "\n")])
+    for passage in (menu, menu.replace("\n", "! "), chinese, thai):
+        assert cleaned(spark, [(1, "Own words here.\n" + passage + "The end."), (2, "Other\n" + passage + "More")]) == ["Own words here.\n" + passage + "The end.", "Other\nMore"]
+    # A control character in the text changes nothing.
+    assert cleaned(spark, [(1, "\x01 own\n" + menu), (2, "\x01\n" + menu + chinese)])[1] == "\x01\n" + chinese
+    few = chinese[:26]
+    assert cleaned(spark, [(1, few + "\nA"), (2, few + "\nB")]) == [few + "\nA", few + "\nB"]
+
+
 def test_odd_rows(spark):
     long = lines(300)
     rows = [(None, None), (1, None), (2, ""), (3, "\n\n\n\n" * 50), (3, "\n\n\n\n" * 50), (4, long), (4, long), (None, long), (5, "a. b. " * 5)]

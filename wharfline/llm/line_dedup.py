@@ -1,7 +1,8 @@
 """Remove passages of several lines that stand elsewhere in the corpus too.
 
 A text is taken as lines, a long line as its sentences.  Each line is hashed, and a rolling hash runs
-over every two neighbouring line hashes; a single line long enough to be a passage has one of its own.
+over every two neighbouring line hashes, or over as many as it takes to reach five words; a single line long
+enough to be a passage has one of its own.  Blank lines don't count.
 A chunk is a stretch in which all rolling hashes occur more than once in the corpus, so its borders depend
 on what it says and not on where it stands: text put in before it shifts nothing, and no fixed line count
 cuts off its ends.  Before anything is removed, the bytes behind equal hashes are compared.  Chunks of
@@ -21,19 +22,35 @@ from wharfline.llm.common import free_name, shared_path, table
 from wharfline.sources.warehouse import saved
 
 # Ends of lines and of sentences; the mark stays with the line before it.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+LINE_ENDS = ["\n", ". ", "! ", "? ", "。", "！", "？"]
+
+# Put behind each line end to cut there, which is faster than a pattern; texts that hold it are cut by pattern.
+CUT = "\x01"
+
+# Writing without spaces between words: a word is one character in the first group, about five in the second.
+SINGLE = r"\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+JOINED = r"\u0E00-\u109F\u1780-\u17FF"
+WORD = rf"[^\s{SINGLE}{JOINED}]++|[{SINGLE}][\u3001-\u3003\u3008-\u301F\uFF01-\uFF0F\uFF1A-\uFF1F]*+|[{JOINED}]{{1,5}}+"
 
 MIN_WORDS = 30
 
 # White space at the end of a line depends on what follows the passage, so it doesn't count.
 WHITE_SPACE = " \t\n\v\f\r"
 
-# Two neighbouring lines with fewer words say too little to tell passages apart.
-MIN_PAIR_WORDS = 5
+# Neighbouring lines with fewer words say too little to tell passages apart, so further lines are added.
+MIN_STRETCH_WORDS = 5
 
 
 def lines_of(text: str) -> str:
-    return f"split(`{text}`, '{LINE_ENDS}')".replace("\\", "\\\\")
+    marked = f"`{text}`"
+    for end in LINE_ENDS:
+        marked = f"replace({marked}, '{end}', '{end}{CUT}')"
+    pattern = "|".join(rf"(?<=\\Q{end}\\E)" for end in LINE_ENDS)
+    return f"if(contains(`{text}`, '{CUT}'), split(`{text}`, '{pattern}'), split({marked}, '{CUT}'))"
+
+
+def words_in(text: str) -> str:
+    return f"regexp_count({text}, '{WORD}')".replace("\\", "\\\\")
 
 
 def trimmed(line: str) -> str:
@@ -43,14 +60,32 @@ def trimmed(line: str) -> str:
 def passage_hashes(docs: DataFrame, min_words: int) -> DataFrame:
     """Per distinct (id, text): the rolling hashes with the first and last line that each covers."""
     lines = docs.select("id", F.xxhash64("text").alias("text_hash"), F.expr(lines_of("text")).alias("lines"))
-    each = f"transform(lines, s -> struct(xxhash64({trimmed('s')}) as h, length(s) - length(replace(s, ' ', '')) + 1 as n))"
-    hashed = lines.select("id", "text_hash", F.expr(each).alias("lines"))
-    pairs = (
-        "filter(transform(slice(lines, 2, size(lines)), (b, i) -> struct(i as first, i + 1 as last, "
-        f"if(lines[i].n + b.n < {MIN_PAIR_WORDS}, null, xxhash64(lines[i].h, b.h)) as hash)), p -> p.hash is not null)"
-    )
-    alone = f"filter(transform(lines, (a, i) -> struct(i as first, i as last, if(a.n < {min_words}, null, a.h) as hash)), p -> p.hash is not null)"
-    return hashed.select("id", "text_hash", F.expr(f"concat({pairs}, {alone})").alias("parts"))
+    # Counting spaces is several times faster than looking for words.  It misses words only in writing of three bytes or more
+    # a character; where these could make a difference, the words are looked for.
+    spaces = "length(s) - length(replace(replace(s, '\t', ''), ' ', ''))"
+    each = f"transform(transform(lines, s -> {trimmed('s')}), (s, i) -> struct(i as at, s as said, {spaces} + 1 as n, (octet_length(s) - length(s)) div 2 as more))"
+    unsure = " or ".join(f"s.n < {least} and s.n + s.more >= {least}" for least in (MIN_STRETCH_WORDS, min_words))
+    counted = f"s -> struct(s.at, xxhash64(s.said) as h, if({unsure}, {words_in('s.said')}, s.n) as n)"
+    hashed = lines.select("id", "text_hash", F.expr(f"transform(filter({each}, s -> s.said != ''), {counted})").alias("lines"))
+    alone = f"transform(filter(lines, s -> s.n >= {min_words}), s -> struct(s.at as first, s.at as last, s.h as hash))"
+    # Every line has a word, so no stretch needs more lines than words.
+    stretches = [stretches_of(size) for size in range(2, MIN_STRETCH_WORDS + 1)]
+    return hashed.select("id", "text_hash", F.expr(f"concat({', '.join(stretches)}, {alone})").alias("parts"))
+
+
+def stretches_of(size: int) -> str:
+    """Hashes of all stretches of ``size`` lines that have enough words, and would not without their first or last line.
+
+    Looking from both ends, a repeated passage is covered up to its last line.  Two lines are always taken.
+    """
+    held = [f"lines[i + {k}]" for k in range(size)]
+    words = [f"{line}.n" for line in held]
+    enough = f"{' + '.join(words)} >= {MIN_STRETCH_WORDS}"
+    if size > 2:
+        enough += f" and least({' + '.join(words[1:])}, {' + '.join(words[:-1])}) < {MIN_STRETCH_WORDS}"
+    hashes = f"xxhash64({', '.join(f'{line}.h' for line in held)})"
+    each = f"if({enough}, struct({held[0]}.at as first, {held[-1]}.at as last, {hashes} as hash), null)"
+    return f"filter(transform(slice(lines, {size}, size(lines)), (s, i) -> {each}), p -> p is not null)"
 
 
 def repeated_parts(hashes: DataFrame) -> DataFrame:
@@ -99,7 +134,7 @@ def remove_repeated_passages(
         "concat(a, array(struct(p.first as first, p.last as last)))))"
     )
     said_in = f"array_join(slice(`{lines}`, c.first + 1, c.last - c.first + 1), '')"
-    long_enough = f"filter(`{chunks}`, c -> size(split(trim({said_in}), '\\\\s+')) >= {min_words})"
+    long_enough = f"filter(`{chunks}`, c -> {words_in(said_in)} >= {min_words})"
     out = matched.withColumn(lines, F.when(F.col(parts).isNotNull(), F.expr(lines_of(text_col))))
     out = out.withColumn(chunks, F.expr(joined))
     out = out.withColumn(chunks, F.expr(long_enough))
