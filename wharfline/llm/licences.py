@@ -1,7 +1,8 @@
 """Recognise software and content licences by the sentences that state them.
 
-Each text is cut into sentences, which are normalised and looked up among known licence sentences.  What is
-left is a short sequence of sentence ids.  Ordered rules turn runs of ids into licences: longer runs come first
+Each text is normalised, with marks where a sentence may end, and known licence sentences are looked for between
+such marks.  They may hold marks too: colons, abbreviations and lines that start with a capital don't always end a
+sentence.  What is left is a short sequence of sentence ids.  Ordered rules turn runs of ids into licences: longer runs come first
 and take their sentences with them, so the terms of one licence aren't read again as those of a shorter one.
 
 Line breaks inside a sentence and comment signs at the start of its lines don't matter, nor do case and
@@ -37,8 +38,8 @@ SENTENCES = {
     "gpl2-grant": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
     "gpl-warranty": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"],
     "gpl-details": ["see the gnu general public license for more details"],
-    "mpl2-grant": ["this source code form is subject to the terms of the mozilla public license v. 2.0"],
-    "cc0-short": ["to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"],
+    "mpl2-grant": ["this source code form is subject to the terms of the mozilla public license v 2.0"],
+    "cc0-short": ["to the extent possible under law the person who associated cc0 with this work has waived all copyright and related or neighboring rights to this work", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"],
     "cc-by-short": ["licensed under cc by 4.0", "this work is licensed under a creative commons attribution 4.0 international license"],
     "cc-by-sa-short": ["licensed under cc by sa 4.0", "this work is licensed under a creative commons attribution sharealike 4.0 international license"],
     "cc-by-nc-short": ["licensed under cc by nc 4.0", "this work is licensed under a creative commons attribution noncommercial 4.0 international license"],
@@ -82,11 +83,17 @@ SENTENCE_ENDS = r"[\r\n]+|(?<=[.:;!?])\s+"
 
 def sentence_ids(text: Column) -> Column:
     """Ids of the known licence sentences in a text, in their order."""
-    known = F.create_map(*[F.lit(x) for i, texts in SENTENCES.items() for t in texts for x in (t, i)])
-    sentences = F.split(F.regexp_replace(text, WRAPPED_LINE, " "), SENTENCE_ENDS)
+    known = {t: i for i, texts in SENTENCES.items() for t in texts}
+    marked = F.regexp_replace(F.regexp_replace(text, r"\|", " "), WRAPPED_LINE, " ")
+    marked = F.lower(F.concat(F.lit("|"), F.regexp_replace(marked, SENTENCE_ENDS, "|"), F.lit("|")))
     # Full stops stay only between two characters, as in a version number.
-    plain = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"[^a-z0-9.]+|\.(?![a-z0-9])", " "), " +", " "))
-    return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, plain(s))), lambda i: i.isNotNull())
+    plain = F.regexp_replace(F.regexp_replace(marked, r"[^a-z0-9.|]+|\.(?![a-z0-9])", " "), " +", " ")
+    plain = F.regexp_replace(plain, r" ?\|[ |]*", "|")
+    # The shortest sentence that ends at a mark is taken.
+    patterns = [t.replace(".", r"\.").replace(" ", "[ |]") for t in sorted(known, key=len)]
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<=\|)(?:{'|'.join(patterns)})(?=\|)"), F.lit(0))
+    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(found, lambda s: F.try_element_at(ids, F.replace(s, F.lit("|"), F.lit(" "))))
 
 
 def match_rules(ids: Column) -> Column:
