@@ -70,3 +70,9 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.bits for r in kept.collect()) == [2, 3, 4, 6]
     assert kept.columns == ["doc_id", "text", "repeated", "bits"]
     assert keep_one_per_group(kept.limit(0)).count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d"), (2, "A b c d"), (3, "other words here"), (3, "and a second text"), (None, "x y z"), (None, "x y z")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "x y z"), (0, "x y z"), (1, "a b c d"), (3, "and a second text"), (3, "other words here")]

@@ -197,11 +197,21 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without those that repeat one of a smaller id; documents without an id stay."""
+    """The documents without those that repeat one of a smaller id; documents without an id stay.
+
+    Of rows with the same id and text one stays.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, **options)
     key = free_name(docs.columns, "repeated")
     repeated = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(repeated, docs[id_col] == F.col(key), "left_anti")
+    kept = docs.join(repeated, docs[id_col] == F.col(key), "left_anti")
+    twice = groups.where("doc_id is not null").groupBy("doc_id", "bits").count().where("count > 1")
+    twice = saved(twice.select(F.col("doc_id").alias(key)).distinct(), "repeated-ids")
+    if twice.isEmpty():
+        return kept
+    # Only texts whose id is there twice are compared.
+    same = kept[id_col] == F.col(key)
+    return kept.join(twice, same, "left_anti").unionByName(kept.join(twice, same, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
