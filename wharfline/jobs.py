@@ -179,8 +179,9 @@ def planned_quantity_by_location(
 def planned_quantity_sql_function(
     spark: SparkSession, source_dir: str, start_date="2025-01-01", end_date="2025-01-31"
 ) -> DataFrame:
-    """Register ``get_total_planned_quantity`` and return one call of it."""
-    analytics.register_planned_quantity_function(spark, star_from_feeds(spark, source_dir))
+    """Create ``get_total_planned_quantity`` over the published star and return one call of it."""
+    layers.current_gold(spark, source_dir, ["dim_supply_plan"])
+    analytics.create_planned_quantity_function(spark)
     return spark.sql(
         "SELECT * FROM get_total_planned_quantity(DATE(:start_date), DATE(:end_date))",
         args={"start_date": str(start_date), "end_date": str(end_date)},
@@ -196,7 +197,9 @@ def shipments_above_type_avg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def carrier_rolling_avg(spark: SparkSession, source_dir: str, carrier: str = "CARR-001") -> DataFrame:
-    return analytics.carrier_rolling_avg(star_from_feeds(spark, source_dir), carrier)
+    star = star_from_feeds(spark, source_dir)
+    star.dim_organization = layers.current_gold(spark, source_dir, ["dim_organization"])["dim_organization"]
+    return analytics.carrier_rolling_avg(star, carrier)
 
 
 # -- the design's further questions ------------------------------------------------------------
@@ -234,44 +237,28 @@ def carrier_on_time_rate(
 # -- extended star ------------------------------------------------------------------------------
 
 
-def _full_calendar(feeds: Feeds):
-    return gold.dim_date_full(feeds["order"], feeds["shipment"], feeds["supply_plan"])
+def _published(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Publish a table of the extended star together with the dimensions that its keys name."""
+    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
+    layers.publish_gold(wh, layers.published_star(wh, _silver(feeds), feeds), [name])
+    return wh.table("gold", name)
 
 
 def dim_date_full(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark).publish_one("gold", "dim_date_full", _full_calendar(Feeds(spark, source_dir)))
-
-
-def _extended_fact(spark: SparkSession, source_dir: str, name: str, feed: str, dimensions: list[str]) -> DataFrame:
-    """Publish a fact of the extended star together with the dimensions and the calendar that its keys name."""
-    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
-    build, star = wh.build(), layers.published_star(wh, _silver(feeds))
-    days = build.stage("gold", "dim_date_full", _full_calendar(feeds))
-    build.stage("gold", name, getattr(gold, name)(star, feeds[feed], days))
-    for dimension in dimensions:
-        build.stage("gold", dimension, star.table(dimension))
-    layers.rekey_published(build, star)
-    build.publish()
-    return wh.table("gold", name)
+    return _published(spark, source_dir, "dim_date_full")
 
 
 def fact_shipment_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extended_fact(spark, source_dir, "fact_shipment_measures", "shipment", ["dim_organization", "dim_location"])
+    return _published(spark, source_dir, "fact_shipment_measures")
 
 
 def fact_supply_plan_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extended_fact(spark, source_dir, "fact_supply_plan_cycles", "supply_plan", ["dim_product", "dim_location"])
+    return _published(spark, source_dir, "fact_supply_plan_cycles")
 
 
 def fact_shipment_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the parts that shipments list, with the product dimension that their keys name."""
-    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
-    build, star = wh.build(), layers.published_star(wh, _silver(feeds))
-    build.stage("gold", "dim_product", star.dim_product)
-    build.stage("gold", "fact_shipment_line", gold.fact_shipment_line(star, feeds["shipment"]))
-    layers.rekey_published(build, star)
-    build.publish()
-    return wh.table("gold", "fact_shipment_line")
+    """Publish the parts that shipments list."""
+    return _published(spark, source_dir, "fact_shipment_line")
 
 
 # -- reports over the published star -------------------------------------------------------------

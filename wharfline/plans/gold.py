@@ -5,9 +5,9 @@ run resolves its natural keys to the same surrogate keys.  Facts are numbered
 on their own columns, then each foreign key is a left lookup: the fact keeps
 every row and an unmatched or NULL natural key gives a NULL key.
 
-A dimension that is already published keeps its numbers, and new records get the next ones.  Only when
-published records are gone is it numbered anew; ``moved`` then holds the old numbers, so that published
-facts can follow.
+A published table whose records have identifiers keeps its numbers, and new records get the next ones.  Only
+when published records are gone is it numbered anew; ``moved`` then holds the old numbers, so that published
+tables with its keys can follow.
 
 ``validate_gold`` runs the integrity checks of the published schema: surrogate
 keys dense and distinct, natural keys unique, every non-NULL foreign key inside
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.cleaning import date_parts, parse_timestamp, trim_ws
-from wharfline.operators.joins import date_key_join, lookup_join, role_playing_join
+from wharfline.operators.joins import date_key_join, role_playing_join
 from wharfline.operators.keys import number_rows
 from wharfline.operators.quality import IntegrityError
 from wharfline.schemas import (
@@ -59,7 +59,23 @@ ORDER_ORG_ROLES = {k: v for k, v in SHIPMENT_ORG_ROLES.items() if k != "carrierO
 LOCATION_ROLES = {"shipFromLocationIdentifier": "shipFromLocKey", "shipToLocationIdentifier": "shipToLocKey"}
 
 
-DIMENSIONS = ("dim_product", "dim_organization", "dim_location", "dim_date")
+DIMENSIONS = ("dim_product", "dim_organization", "dim_location", "dim_date", "dim_date_full")
+
+# How the star's facts find their keys: silver column -> key column, per dimension.
+FACT_REFERENCES = {
+    "dim_supply_plan": {
+        "dim_product": {"product_partNumber": "productKey"},
+        "dim_location": {"location_locationIdentifier": "locationKey"},
+        "dim_date": {"startDate": "startDateKey"},
+    },
+    "dim_shipment": {
+        "dim_organization": SHIPMENT_ORG_ROLES,
+        "dim_location": LOCATION_ROLES,
+        "dim_date": {c: k for c, k in SHIPMENT_DATE_ROLES.items() if c != "revisedEstimatedTimeOfArrival"},
+    },
+    "fact_order": {"dim_organization": ORDER_ORG_ROLES, "dim_location": LOCATION_ROLES, "dim_date": ORDER_DATE_ROLES},
+    "fact_inventory": {"dim_product": {"partNumber": "productKey"}, "dim_location": {"locationIdentifier": "locationKey"}},
+}
 
 
 def _project(df: DataFrame, table: str) -> DataFrame:
@@ -78,17 +94,20 @@ def order_days(order: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """Builds the gold tables from the silver tables of one run."""
+    """Builds the gold tables from the silver tables of one run; the full calendar needs the raw feeds too."""
 
     silver: Mapping[str, DataFrame]
     published: Mapping[str, DataFrame] = field(default_factory=dict)
     moved: dict[str, DataFrame] = field(default_factory=dict)
+    feeds: Mapping[str, DataFrame] = field(default_factory=dict)
     # Queries that only join facts to dimensions can skip numbering the facts themselves.
     number_facts: bool = True
 
     def _number(self, name: str, df: DataFrame, order_by, unique: bool = True) -> DataFrame:
         if not self.number_facts and name not in DIMENSIONS:
             return df.withColumn(GOLD_KEYS[name][0], F.lit(None).cast("long"))
+        if name in self.published:
+            return self._dimension(name, df)
         return number_rows(df, GOLD_KEYS[name][0], order_by, unique_order=unique)[0]
 
     def _dimension(self, name: str, df: DataFrame) -> DataFrame:
@@ -121,56 +140,63 @@ class Star:
     def dim_date(self) -> DataFrame:
         return with_calendar_parts(self._dimension("dim_date", order_days(self.silver["order"])))
 
-    # -- lookups ---------------------------------------------------------------------------
-
-    def _lookup(self, fact, dim_name, fact_col, out):
-        dim = getattr(self, dim_name)
-        key, nk = GOLD_KEYS[dim_name]
-        return lookup_join(fact, dim, fact_col, nk, key, out)
+    @cached_property
+    def dim_date_full(self) -> DataFrame:
+        days = full_calendar_days(self.feeds["order"], self.feeds["shipment"], self.feeds["supply_plan"])
+        return with_calendar_parts(self._dimension("dim_date_full", days))
 
-    def _roles(self, fact, dim_name, roles):
-        dim = getattr(self, dim_name)
-        key, nk = GOLD_KEYS[dim_name]
-        return role_playing_join(fact, dim, nk, key, roles)
+    # -- facts -----------------------------------------------------------------------------
 
-    def _dates(self, fact, roles, dim: DataFrame | None = None):
-        return date_key_join(fact, self.dim_date if dim is None else dim, roles)
+    def resolve(self, fact: DataFrame, references: Mapping[str, Mapping[str, str]]) -> DataFrame:
+        """Add the key columns of ``references`` (see FACT_REFERENCES) to the rows of a fact."""
+        for name, roles in references.items():
+            dim, (key, natural) = self.table(name), GOLD_KEYS[name]
+            fact = date_key_join(fact, dim, roles) if natural == "fullDate" else role_playing_join(fact, dim, natural, key, roles)
+        return fact
 
-    # -- facts -----------------------------------------------------------------------------
+    def _fact(self, name: str, rows: DataFrame, order_by: list[str], unique: bool = True) -> DataFrame:
+        return _project(self.resolve(self._number(name, rows, order_by, unique), FACT_REFERENCES[name]), name)
 
     @cached_property
     def dim_supply_plan(self) -> DataFrame:
-        plans = self.silver["supply_plan"]
-        keyed = self._number("dim_supply_plan", plans, column_names(SILVER_DDL["supply_plan"]), unique=False)
-        keyed = self._lookup(keyed, "dim_product", "product_partNumber", "productKey")
-        keyed = self._lookup(keyed, "dim_location", "location_locationIdentifier", "locationKey")
-        keyed = self._dates(keyed, {"startDate": "startDateKey"})
-        return _project(keyed, "dim_supply_plan")
+        return self._fact("dim_supply_plan", self.silver["supply_plan"], column_names(SILVER_DDL["supply_plan"]), unique=False)
 
     @cached_property
     def dim_shipment(self) -> DataFrame:
-        keyed = self._number("dim_shipment", self.silver["shipment"], ["shipmentIdentifier"])
-        keyed = self._roles(keyed, "dim_organization", SHIPMENT_ORG_ROLES)
-        keyed = self._roles(keyed, "dim_location", LOCATION_ROLES)
-        roles = {c: k for c, k in SHIPMENT_DATE_ROLES.items() if c != "revisedEstimatedTimeOfArrival"}
-        keyed = self._dates(keyed, roles)
-        return _project(keyed, "dim_shipment")
+        return self._fact("dim_shipment", self.silver["shipment"], ["shipmentIdentifier"])
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        keyed = self._number("fact_order", self.silver["order"], ["orderIdentifier"])
-        keyed = self._roles(keyed, "dim_organization", ORDER_ORG_ROLES)
-        keyed = self._roles(keyed, "dim_location", LOCATION_ROLES)
-        keyed = self._dates(keyed, ORDER_DATE_ROLES)
-        return _project(keyed, "fact_order")
+        return self._fact("fact_order", self.silver["order"], ["orderIdentifier"])
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        inv = self.silver["inventory"]
-        keyed = self._number("fact_inventory", inv, column_names(SILVER_DDL["inventory"]), unique=False)
-        keyed = self._lookup(keyed, "dim_product", "partNumber", "productKey")
-        keyed = self._lookup(keyed, "dim_location", "locationIdentifier", "locationKey")
-        return _project(keyed, "fact_inventory")
+        return self._fact("fact_inventory", self.silver["inventory"], column_names(SILVER_DDL["inventory"]), unique=False)
+
+    # -- the design's extended star: full calendar, shipment and plan-cycle facts ----------------
+
+    @cached_property
+    def fact_shipment_measures(self) -> DataFrame:
+        """Shipments from the raw feed with status, line count, weight and units, and 8 date keys."""
+        times = self.feeds["shipment"].withColumns({c: parse_timestamp(c) for c in SHIPMENT_TIMES_ALL})
+        keyed = self._number("fact_shipment_measures", times, ["shipmentIdentifier"])
+        roles = {"dim_organization": SHIPMENT_ORG_ROLES, "dim_location": LOCATION_ROLES, "dim_date_full": SHIPMENT_DATE_ROLES}
+        return _project(self.resolve(keyed, roles), "fact_shipment_measures")
+
+    @cached_property
+    def fact_supply_plan_cycles(self) -> DataFrame:
+        """Every raw plan row with its planning cycle, product, location and full-calendar date keys."""
+        roles = {
+            "dim_product": {"partNumber": "productKey"},
+            "dim_location": {"locationIdentifier": "locationKey"},
+            "dim_date_full": {"startDate": "startDateKey"},
+        }
+        return _project(self.resolve(self.feeds["supply_plan"], roles), "fact_supply_plan_cycles")
+
+    @cached_property
+    def fact_shipment_line(self) -> DataFrame:
+        lines = self.resolve(manifest_lines(self.feeds["shipment"]), {"dim_product": {"partNumber": "productKey"}})
+        return _project(lines, "fact_shipment_line")
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -234,9 +260,6 @@ def validate_gold(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
     return report
 
 
-# -- the design's extended star: full calendar, shipment and plan-cycle facts ----------------
-
-
 def full_calendar_days(order: DataFrame, shipment: DataFrame, supply_plan: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest order, shipment or plan date, gaps included.
 
@@ -255,30 +278,8 @@ def full_calendar_days(order: DataFrame, shipment: DataFrame, supply_plan: DataF
     return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("fullDate"))
 
 
-def dim_date_full(order: DataFrame, shipment: DataFrame, supply_plan: DataFrame) -> DataFrame:
-    return with_calendar_parts(number_rows(full_calendar_days(order, shipment, supply_plan), "dateKey", ["fullDate"])[0])
-
-
-def fact_shipment_measures(star: Star, shipment: DataFrame, full_dates: DataFrame) -> DataFrame:
-    """Shipments from the raw feed with status, line count, weight and units, and 8 date keys."""
-    times = shipment.withColumns({c: parse_timestamp(c) for c in SHIPMENT_TIMES_ALL})
-    keyed, _ = number_rows(times, "shipmentKey", ["shipmentIdentifier"])
-    keyed = star._roles(keyed, "dim_organization", SHIPMENT_ORG_ROLES)
-    keyed = star._roles(keyed, "dim_location", LOCATION_ROLES)
-    keyed = star._dates(keyed, SHIPMENT_DATE_ROLES, dim=full_dates)
-    return _project(keyed, "fact_shipment_measures")
-
-
-def fact_supply_plan_cycles(star: Star, supply_plan: DataFrame, full_dates: DataFrame) -> DataFrame:
-    """Every raw plan row with its planning cycle, product, location and full-calendar date keys."""
-    keyed = star._lookup(supply_plan, "dim_product", "partNumber", "productKey")
-    keyed = star._lookup(keyed, "dim_location", "locationIdentifier", "locationKey")
-    keyed = star._dates(keyed, {"startDate": "startDateKey"}, dim=full_dates)
-    return _project(keyed, "fact_supply_plan_cycles")
-
-
-def fact_shipment_line(star: Star, shipment: DataFrame) -> DataFrame:
-    """One row per entry of a shipment's manifest, such as 'PN000000001 x24', with the part's product key.
+def manifest_lines(shipment: DataFrame) -> DataFrame:
+    """One row per entry of a shipment's manifest, such as 'PN000000001 x24'.
 
     Entries are separated by ';' and numbered from 1; empty ones don't count.  An entry of any other form
     keeps its whole text as the part number and has no quantity.
@@ -287,10 +288,9 @@ def fact_shipment_line(star: Star, shipment: DataFrame) -> DataFrame:
     lines = shipment.select("shipmentIdentifier", F.posexplode(entries).alias("position", "entry"))
     form = r"^(\S+) x([0-9]+)$"
     listed = F.col("entry").rlike(form)
-    lines = lines.select(
+    return lines.select(
         "shipmentIdentifier",
         (F.col("position") + 1).alias("lineNumber"),
         F.when(listed, F.regexp_extract("entry", form, 1)).otherwise(F.col("entry")).alias("partNumber"),
         F.when(listed, F.regexp_extract("entry", form, 2).try_cast("long")).alias("quantity"),
     )
-    return _project(star._lookup(lines, "dim_product", "partNumber", "productKey"), "fact_shipment_line")

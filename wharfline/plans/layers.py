@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators.quality import IntegrityError, assert_no_rows, primary_key_violations
-from wharfline.plans.gold import DIMENSIONS, Star, validate_gold
+from wharfline.plans.gold import Star, validate_gold
 from wharfline.plans.silver import SILVER_BUILDERS
 from wharfline.schemas import BRONZE_TABLES, FEED_FILES, GOLD_FOREIGN_KEYS, GOLD_KEYS, GOLD_TABLES, NATURAL_KEYS
 from wharfline.sources.feeds import feed_path, read_feed
@@ -76,6 +76,7 @@ def stage_gold(build: Build, silver: Mapping[str, DataFrame], names: Iterable[st
     for name in GOLD_TABLES:
         if name in wanted or any(_needs(other, name) for other in wanted):
             staged[name] = build.stage("gold", name, star.table(name))
+            setattr(star, name, staged[name])
     report = validate_gold(staged)
     rekey_published(build, star)
     return {n: staged[n] for n in wanted}, report
@@ -93,9 +94,22 @@ def current_gold(spark: SparkSession, source_dir: str, names: Iterable[str] = GO
     return {n: wh.table("gold", n) for n in names}
 
 
-def published_star(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> Star:
-    """A star whose dimensions go on from the numbers already published."""
-    return Star(silver, {d: warehouse.table("gold", d) for d in DIMENSIONS if warehouse.exists("gold", d)})
+def published_star(warehouse: Warehouse, silver: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame] | None = None) -> Star:
+    """A star whose records go on from the numbers already published."""
+    named = [table for table, (_, natural) in GOLD_KEYS.items() if natural and warehouse.exists("gold", table)]
+    return Star(silver, {table: warehouse.table("gold", table) for table in named}, feeds=feeds or {})
+
+
+def publish_gold(warehouse: Warehouse, star: Star, names: Iterable[str]) -> None:
+    """Publish tables of the star together with the dimensions that their keys name, and all tables with keys that changed."""
+    build = warehouse.build()
+    wanted = set(names)
+    parents = {dim for name in wanted for dim in GOLD_FOREIGN_KEYS.get(name, {}).values()}
+    for name in sorted(wanted | parents, key=lambda n: n in GOLD_FOREIGN_KEYS):
+        # Facts look their keys up in the dimension as it was written.
+        setattr(star, name, build.stage("gold", name, star.table(name)))
+    rekey_published(build, star)
+    build.publish()
 
 
 def rekey_published(build: Build, star: Star) -> None:

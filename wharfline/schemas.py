@@ -231,7 +231,7 @@ GOLD_TABLES = (
     "fact_inventory",
 )
 
-# Surrogate key and natural key of each gold table (natural key None: keyless fact).
+# Surrogate key and natural key of each numbered gold table (natural key None: keyless fact).
 GOLD_KEYS = {
     "dim_product": ("productKey", "partNumber"),
     "dim_organization": ("organizationKey", "organizationIdentifier"),
@@ -241,9 +241,12 @@ GOLD_KEYS = {
     "dim_shipment": ("shipmentKey", "shipmentIdentifier"),
     "fact_order": ("orderKey", "orderIdentifier"),
     "fact_inventory": ("inventoryKey", None),
+    "dim_date_full": ("dateKey", "fullDate"),
+    "fact_shipment_measures": ("shipmentKey", "shipmentIdentifier"),
 }
 
-# Foreign keys of the gold facts: column -> referenced dimension.
+# Every gold table that holds keys of a dimension: column -> referenced dimension.  A table that is missing here
+# would go on naming old numbers after a dimension was numbered anew.
 GOLD_FOREIGN_KEYS = {
     "dim_supply_plan": {"productKey": "dim_product", "locationKey": "dim_location", "startDateKey": "dim_date"},
     "dim_shipment": {
@@ -273,6 +276,22 @@ GOLD_FOREIGN_KEYS = {
     },
     "fact_inventory": {"productKey": "dim_product", "locationKey": "dim_location"},
     "fact_shipment_line": {"productKey": "dim_product"},
+    "fact_shipment_measures": {
+        "vendorOrgKey": "dim_organization",
+        "buyerOrgKey": "dim_organization",
+        "carrierOrgKey": "dim_organization",
+        "shipFromLocKey": "dim_location",
+        "shipToLocKey": "dim_location",
+        "dateCreatedKey": "dim_date_full",
+        "requestedArrivalKey": "dim_date_full",
+        "committedArrivalKey": "dim_date_full",
+        "actualShipDateKey": "dim_date_full",
+        "estimatedArrivalKey": "dim_date_full",
+        "revisedArrivalKey": "dim_date_full",
+        "predictedArrivalKey": "dim_date_full",
+        "actualArrivalKey": "dim_date_full",
+    },
+    "fact_supply_plan_cycles": {"productKey": "dim_product", "locationKey": "dim_location", "startDateKey": "dim_date_full"},
 }
 
 
