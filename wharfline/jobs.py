@@ -280,17 +280,22 @@ def gold_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- history -------------------------------------------------------------------------------------
 
 
-def _history(feeds: Feeds) -> DataFrame:
-    return history.organization_history(feeds["organization"], feeds["organization_change"])
+HISTORY_FEEDS = ("organization", "organization_change")
 
 
 def organization_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark).publish_one("gold", "dim_organization_history", _history(Feeds(spark, source_dir)))
+    feeds = Feeds(spark, source_dir)
+    return history.publish_history(Warehouse(spark), *[feeds[f] for f in HISTORY_FEEDS], feeds.state(HISTORY_FEEDS))
 
 
 def shipment_carrier_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds = Feeds(spark, source_dir)
-    return history.shipment_carrier_as_of(feeds["shipment"], _history(feeds))
+    """Look up the stored history; it is built first if it is missing or comes from other or older feeds."""
+    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
+    if wh.is_built_from(*history.HISTORY_TABLE, feeds.state(HISTORY_FEEDS)):
+        versions = wh.table(*history.HISTORY_TABLE)
+    else:
+        versions = organization_history_scd2(spark, source_dir)
+    return history.shipment_carrier_as_of(feeds["shipment"], versions)
 
 
 # -- audits --------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ anything is published, so the tables in the catalog stay as they were.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wharfline.operators.quality import IntegrityError, assert_no_rows, primary_
 from wharfline.plans.gold import Star, validate_gold
 from wharfline.plans.silver import SILVER_BUILDERS
 from wharfline.schemas import BRONZE_TABLES, FEED_FILES, GOLD_FOREIGN_KEYS, GOLD_KEYS, GOLD_TABLES, NATURAL_KEYS
-from wharfline.sources.feeds import feed_path, read_feed
+from wharfline.sources.feeds import feed_path, read_csv_feed, read_feed
 from wharfline.sources.warehouse import Build, Warehouse
 
 
@@ -33,17 +34,37 @@ class Feeds:
             self._cache[feed] = read_feed(self.spark, self.source_dir, feed)
         return self._cache[feed]
 
+    def path(self, feed: str) -> str:
+        return feed_path(self.source_dir, feed)
+
     def bronze(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in BRONZE_TABLES}
 
-    def state(self) -> str:
+    def state(self, names: Iterable[str] = BRONZE_TABLES) -> str:
         """A fingerprint of the feeds' files by name, size and time; their content is not read."""
-        paths = [feed_path(self.source_dir, name) for name in BRONZE_TABLES]
+        paths = [self.path(name) for name in names]
         files = self.spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
         row = files.agg(F.count("*").alias("files"), F.bit_xor("file").alias("mix")).first()
         return f"{row.files}:{row.mix}"
 
 
+class CsvFeeds(Feeds):
+    """Feeds delivered as text, ``<feed file name>.csv`` each, in encodings of their own (UTF-8 unless named)."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, encodings: Mapping[str, str]):
+        super().__init__(spark, source_dir)
+        self.encodings = encodings
+
+    def path(self, feed: str) -> str:
+        return f"{self.source_dir}/{FEED_FILES[feed]}.csv"
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        if feed not in self._cache:
+            encoding = self.encodings.get(feed, "UTF-8")
+            self._cache[feed] = read_csv_feed(self.spark, self.path(feed), feed, encoding, multiline=True)
+        return self._cache[feed]
+
+
 def check_bronze_key(name: str, df: DataFrame) -> None:
     """Fail on a NULL or repeated key; one aggregation, the offending keys only on failure."""
     key = NATURAL_KEYS.get(name)
@@ -185,7 +206,7 @@ def build_gold_layer(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return joined.select("table_name", "row_count", "null_keys")
 
 
-def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, source: str | Feeds, warehouse: Warehouse | None = None) -> DataFrame:
     """Bronze, silver and gold in one build: 22 tables checked, then published together.
 
     Each layer is built from the staged snapshot of the layer below, so gold is computed from
@@ -194,7 +215,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     """
     wh = warehouse or Warehouse(spark)
     build = wh.build()
-    feeds = Feeds(spark, source_dir)
+    feeds = source if isinstance(source, Feeds) else Feeds(spark, source)
     build.source_state = feeds.state()
     bronze = stage_bronze(build, feeds.bronze())
     silver = stage_silver(build, bronze)
@@ -204,3 +225,19 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     tables.update({("silver", n): wh.table("silver", n) for n in BRONZE_TABLES})
     tables.update({("gold", n): wh.table("gold", n) for n in GOLD_TABLES})
     return counts_frame(spark, tables, ["layer", "table_name"])
+
+
+def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, and the characters in all its texts (NULL for other types)."""
+    parts = []
+    for name, df in tables.items():
+        entries = []
+        for field in df.schema.fields:
+            column = F.col(f"`{field.name}`")
+            is_text = field.dataType.typeName() == "string"
+            characters = F.coalesce(F.sum(F.char_length(column)), F.lit(0)) if is_text else F.lit(None)
+            entry = {"column_name": F.lit(field.name), "row_count": F.count(F.lit(1)), "null_count": F.count_if(column.isNull())}
+            entry["characters"] = characters.cast("long")
+            entries.append(F.struct(*[value.alias(key) for key, value in entry.items()]))
+        parts.append(df.agg(F.array(*entries).alias("columns")).select(F.lit(name).alias("feed"), F.explode("columns").alias("c")).select("feed", "c.*"))
+    return reduce(DataFrame.unionByName, parts)
