@@ -3,6 +3,7 @@
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from wharfline.operators.graph import connected_labels
@@ -30,11 +31,13 @@ def test_keys_start_and_empty_input(spark):
     assert sorted(r.key for r in keyed.collect()) == [10, 11]
 
 
-def test_moving_average_matches_a_window_per_partition(spark):
+# With 150 ranges for 200 rows, many frames reach over more than one border.
+@pytest.mark.parametrize("ranges", [None, 150])
+def test_moving_average_matches_a_window_per_partition(spark, ranges):
     rnd = random.Random(3)
     rows = [(rnd.choice(["KG", "LB", None]), i, rnd.choice([None, 1.0, 2.5, 7.0])) for i in range(200)]
     df = spark.createDataFrame(rows, "p string, o int, v double")
-    got = {r.o: r.avg3 for r in moving_avg(df, ["p"], ["o"], "v", "avg3").collect()}
+    got = {r.o: r.avg3 for r in moving_avg(df, ["p"], ["o"], "v", "avg3", ranges=ranges).collect()}
     pdf = pd.DataFrame(rows, columns=["p", "o", "v"]).sort_values("o")
     for _, g in pdf.groupby(pdf["p"].fillna("<null>")):
         expected = g["v"].rolling(3, min_periods=1).mean()

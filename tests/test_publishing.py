@@ -23,11 +23,11 @@ def test_a_publish_cut_short_changes_nothing(spark, monkeypatch, stopped):
     publish(wh, 1)
     point = Warehouse.point
 
-    def fails(self, layer, name, path, *rest):
-        if name == "second":
+    def fails(self, table):
+        if table.name == "second":
             monkeypatch.setattr(Warehouse, "point", point)
             raise RuntimeError("stop")
-        point(self, layer, name, path, *rest)
+        point(self, table)
 
     monkeypatch.setattr(Warehouse, "point", fails)
     if stopped:  # A process that is killed can't undo anything itself.
@@ -41,6 +41,36 @@ def test_a_publish_cut_short_changes_nothing(spark, monkeypatch, stopped):
     assert held(wh) == [3, 3]
 
 
+def test_a_new_column_appears_and_a_dropped_one_goes(spark):
+    wh = Warehouse(spark)
+    wh.publish_one("trial", "columns", spark.range(1).selectExpr("1 a", "2 b"))
+    wh.publish_one("trial", "columns", spark.range(1).selectExpr("'x' a", "3 c"))
+    assert [tuple(r) for r in wh.table("trial", "columns").collect()] == [("x", 3)]
+    assert wh.table("trial", "columns").columns == ["a", "c"]
+
+
+def test_an_undone_publish_brings_layouts_back(spark, monkeypatch):
+    wh = Warehouse(spark)
+    rows = spark.range(40).selectExpr("id", "id % 3 part")
+
+    def publish(**layout):
+        build = wh.build()
+        for name in ("dealt", "split"):
+            build.stage("trial", name, rows, **layout.get(name, {}))
+        build.publish()
+
+    publish(dealt={"buckets": ("id", 4)}, split={"partition_by": ["part"]})
+    before = [wh.current("trial", name) for name in ("dealt", "split")]
+    assert before[0].buckets == ("id", 4) and before[1].partition_by == ("part",)
+    monkeypatch.setattr(Warehouse, "forget_locations", lambda self: (_ for _ in ()).throw(RuntimeError("stop")))
+    with pytest.raises(RuntimeError):
+        publish()
+    monkeypatch.undo()
+    wh.build()
+    assert [wh.current("trial", name) for name in ("dealt", "split")] == before
+    assert [wh.table("trial", name).count() for name in ("dealt", "split")] == [40, 40]
+
+
 def test_published_keys_go_on_naming_the_same_record(spark):
     wh = Warehouse(spark)
     for table in ("dim_product", "dim_location", "fact_inventory"):

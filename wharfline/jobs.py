@@ -487,10 +487,9 @@ def shipments_partitioned_by_month(spark: SparkSession, source_dir: str) -> Data
 
 def facts_clustered_by_join_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store orders and shipments bucketed on their shared identifier and join them shuffle-free."""
-    feeds = Feeds(spark, source_dir)
-    silver = _silver(feeds)
-    orders = layout.write_bucketed(spark, silver["order"], "gold", "order_by_identifier", "orderIdentifier")
-    shipments = layout.write_bucketed(spark, silver["shipment"], "gold", "shipment_by_identifier", "shipmentIdentifier")
+    silver = _silver(Feeds(spark, source_dir))
+    tables = {"order_by_identifier": (silver["order"], "orderIdentifier"), "shipment_by_identifier": (silver["shipment"], "shipmentIdentifier")}
+    orders, shipments = layout.write_clustered(Warehouse(spark), "gold", tables)
     return layout.clustered_order_shipment_join(orders, shipments)
 
 

@@ -2,25 +2,22 @@
 
 ``avg(x) OVER (PARTITION BY p ORDER BY o ROWS BETWEEN n-1 PRECEDING AND CURRENT ROW)``
 sorts every row of a partition value in one task; one carrier with a tenth of
-all shipments would make that task a tenth of the job.  Here the rows are
-numbered globally in (p, o) order with the distributed numbering of
-``number_rows``; each row then contributes its value to the frames of itself
-and the ``n-1`` rows after it, and a grouped average over frame ids (``n``
-rows per group, partial aggregation) gives every frame.  Frames never cross a
-partition boundary because the partition columns are part of the grouping.
+all shipments would make that task a tenth of the job.  Here the rows are dealt into sorted
+ranges of (p, o), and a plain window runs inside each range.  Only a range's first ``n-1`` frames reach
+back over its border, so the last ``n-1`` values before each border are passed on to the range behind it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharfline.operators.keys import number_rows
+from wharfline.sources.warehouse import saved
 
-_RN = "__frame_row"
-_TARGET = "__frame_target"
+_RANGE = "__range"
+_PLACE = "__place"
 
 
 def moving_avg(
@@ -30,24 +27,31 @@ def moving_avg(
     value: str,
     out: str,
     rows: int = 3,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Mean of the non-NULL ``value`` over the current row and the ``rows-1`` rows before it.
 
     The first rows of a partition have shorter frames; a frame of only NULLs gives NULL.
     ``order_by`` should be a total order within a partition for a deterministic result.
     """
-    numbered, _ = number_rows(df, _RN, [*partition_by, *order_by], unique_order=False)
-    part = [F.col(f"`{c}`") for c in partition_by]
-    spread = numbered.select(
-        *part,
-        F.col(f"`{value}`").alias("__v"),
-        F.explode(F.sequence(F.col(_RN), F.col(_RN) + F.lit(rows - 1))).alias(_TARGET),
-    )
-    frames = spread.groupBy(_TARGET, *[F.col(f"`{c}`").alias(f"__p_{i}") for i, c in enumerate(partition_by)]).agg(
-        F.avg("__v").alias(out)
-    )
-    cond = F.col(_RN) == F.col(_TARGET)
-    for i, c in enumerate(partition_by):
-        cond = cond & F.col(f"`{c}`").eqNullSafe(F.col(f"__p_{i}"))
-    joined = numbered.join(frames, cond, "left")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col(out))
+    order = [F.col(f"`{c}`").asc_nulls_last() for c in (*partition_by, *order_by)]
+    ranged = df.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order)
+    # Places ascend within a range and from range to range.
+    placed = saved(ranged.select("*", F.spark_partition_id().alias(_RANGE), F.monotonically_increasing_id().alias(_PLACE)), "sorted-ranges")
+
+    needed = list(dict.fromkeys([*partition_by, value]))
+    ends = placed.groupBy(_RANGE).agg(F.max(_PLACE).alias("__end"))
+    lasts = placed.select(*[f"`{c}`" for c in needed], _RANGE, _PLACE).join(ends, _RANGE).where(F.col(_PLACE) > F.col("__end") - (rows - 1))
+    # A few rows per range come to the driver.
+    border = sorted(lasts.drop("__end").collect(), key=lambda r: r[_PLACE])
+    passed = [
+        (*[row[c] for c in needed], number, row[_PLACE])
+        for number in sorted({row[_RANGE] for row in border})
+        for row in [row for row in border if row[_RANGE] < number][-(rows - 1) :]
+    ]
+    schema = placed.select(*[f"`{c}`" for c in needed], _RANGE, _PLACE).schema
+    before = df.sparkSession.createDataFrame(passed, schema).withColumn("__passed", F.lit(True))
+    stacked = placed.withColumn("__passed", F.lit(False)).unionByName(before, allowMissingColumns=True)
+    frame = Window.partitionBy(_RANGE, *[f"`{c}`" for c in partition_by]).orderBy(_PLACE).rowsBetween(1 - rows, 0)
+    averaged = stacked.withColumn(out, F.avg(f"`{value}`").over(frame))
+    return averaged.where(~F.col("__passed")).select(*[F.col(f"`{c}`") for c in df.columns], F.col(out))

@@ -161,7 +161,9 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-NULL references that equal no parent key exactly, with the rows holding each."""
     refs = _reference_values(tables)
     keys = _parent_keys(tables, standardize=False)
-    missing = refs.join(keys, (refs.parent == keys.parent) & (refs.value == keys.key), "left_anti")
+    # A plain anti-join would run before the references are reduced to distinct values, so the unmatched are kept by a mark.
+    known = keys.select("parent", F.col("key").alias("value"), F.lit(True).alias("known"))
+    missing = refs.join(known, ["parent", "value"], "left").where("known is null")
     return missing.select("child_table", "child_column", "value", "rows")
 
 

@@ -115,10 +115,12 @@ class Star:
         if name in self.published:
             old = self.published[name].select(natural, key)
             joined = df.join(old, natural, "left").select(key, *df.columns)
-            known = joined.where(F.col(key).isNotNull())
-            if (count := old.count()) == known.count():
+            found = joined.agg(F.count(key).alias("known"), F.count_if(F.col(key).isNull()).alias("new")).first()
+            if (count := old.count()) == found["known"]:
+                if not found["new"]:
+                    return joined
                 new, _ = number_rows(joined.where(F.col(key).isNull()).drop(key), key, [natural], start=count + 1)
-                return known.unionByName(new)
+                return joined.where(F.col(key).isNotNull()).unionByName(new)
             self.moved[name] = old
         return number_rows(df, key, [natural])[0]
 
@@ -212,11 +214,14 @@ def table_checks(df: DataFrame, name: str, parent_sizes: Mapping[str, int]) -> d
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count(key).alias("keys"),
-        F.count_distinct(key).alias("distinct_keys"),
+        F.sum(F.col(key).cast("decimal(38,0)")).alias("key_sum"),
         F.min(key).alias("lo"),
         F.max(key).alias("hi"),
     ]
-    if natural is not None:
+    if natural is None:
+        aggs.append(F.count_distinct(key).alias("distinct_keys"))
+    else:
+        # One distinct count per table, so that its rows aren't multiplied; the keys' sum tells if one was given twice.
         aggs += [F.count(natural).alias("naturals"), F.count_distinct(natural).alias("distinct_naturals")]
     for c, parent in fks.items():
         n = parent_sizes[parent]
@@ -244,7 +249,7 @@ def validate_gold(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
         m = table_checks(tables[name], name, sizes)
         n = m["rows"]
         key, natural = GOLD_KEYS[name]
-        if n and not (m["keys"] == m["distinct_keys"] == n and m["lo"] == 1 and m["hi"] == n):
+        if n and not (m["keys"] == m.get("distinct_keys", n) == n and m["lo"] == 1 and m["hi"] == n and 2 * m["key_sum"] == n * (n + 1)):
             raise IntegrityError(f"{name}.{key} is not a dense key 1..{n}: {m}")
         if natural is not None and not (m["naturals"] == m["distinct_naturals"] == n):
             raise IntegrityError(f"{name}.{natural} is not a unique, non-NULL key: {m}")

@@ -11,16 +11,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.cleaning import month_text
-from wharfline.sources.warehouse import Warehouse, qualified
+from wharfline.sources.warehouse import Warehouse
 
-# Bucket count of the co-clustered facts; both tables must use the same number.
-JOIN_BUCKETS = 16
+# Rows of the larger table in a bucket of the co-clustered facts, which a task joins at a time.
+BUCKET_ROWS = 500_000
 
 
 def with_ship_month(shipment_silver: DataFrame) -> DataFrame:
@@ -50,22 +49,19 @@ def ship_date_range(shipments_by_month: DataFrame, start: dt.date, end: dt.date)
     )
 
 
-def write_bucketed(
-    spark: SparkSession, df: DataFrame, layer: str, name: str, key: str, buckets: int = JOIN_BUCKETS
-) -> DataFrame:
-    """Save ``df`` as a table bucketed and sorted on ``key`` (a fresh snapshot location each run)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    root = Warehouse(spark).root
-    path = f"{root}/{layer}/{name}/snapshot-{uuid.uuid4().hex[:12]}"
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", path)
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .saveAsTable(qualified(layer, name))
-    )
-    return spark.table(qualified(layer, name))
+def write_clustered(warehouse: Warehouse, layer: str, tables: dict[str, tuple[DataFrame, str]], bucket_rows: int = BUCKET_ROWS) -> list[DataFrame]:
+    """Publish tables, given as name: (rows, key), dealt into the same number of buckets and sorted on their keys.
+
+    The number follows from the largest table, with one bucket per task slot at least.
+    """
+    largest = max(rows.count() for rows, _ in tables.values())
+    number = max(warehouse.spark.sparkContext.defaultParallelism, -(-largest // bucket_rows))
+    build = warehouse.build()
+    for name, (rows, key) in tables.items():
+        # One file per bucket.
+        build.stage(layer, name, rows.repartition(number, key), buckets=(key, number))
+    build.publish()
+    return [warehouse.table(layer, name) for name in tables]
 
 
 def clustered_order_shipment_join(orders: DataFrame, shipments: DataFrame) -> DataFrame:

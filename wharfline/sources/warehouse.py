@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 # Catalog table whose properties name the tables of a publish under way and their former locations.
-JOURNAL = "warehouse_state.publishing"
+STATE_DATABASE = "warehouse_state"
+JOURNAL = f"{STATE_DATABASE}.publishing"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -71,8 +72,10 @@ def qualified(layer: str, name: str) -> str:
 class StagedTable:
     layer: str
     name: str
-    path: str
+    path: str | None
     partition_by: tuple[str, ...] = ()
+    # Column that rows are dealt into buckets by, and the number of buckets.
+    buckets: tuple[str, int] | None = None
 
 
 @dataclass
@@ -85,14 +88,23 @@ class Build:
     # What the tables are built from; kept with them, so that a later run can tell whether they are up to date.
     source_state: str = ""
 
-    def stage(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(
+        self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None, buckets: tuple[str, int] | None = None
+    ) -> DataFrame:
         """Write ``df`` as this run's snapshot of ``layer.name`` and return the written rows."""
         path = f"{self.warehouse.root}/{layer}/{name}/snapshot-{self.run_id}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self.staged.append(StagedTable(layer, name, path, tuple(partition_by or ())))
+        if buckets:
+            # Spark writes buckets only through a table; this one lasts until the files are there.
+            self.warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STATE_DATABASE}")
+            passing = qualified(STATE_DATABASE, f"{name}_{self.run_id}")
+            writer.option("path", path).bucketBy(buckets[1], buckets[0]).sortBy(buckets[0]).format("parquet").saveAsTable(passing)
+            self.warehouse.spark.sql(f"DROP TABLE {passing}")
+        else:
+            writer.parquet(path)
+        self.staged.append(StagedTable(layer, name, path, tuple(partition_by or ()), buckets))
         return self.warehouse.spark.read.parquet(path)
 
     def staged_frame(self, layer: str, name: str) -> DataFrame:
@@ -106,7 +118,7 @@ class Build:
         self.warehouse.record_locations(self.staged)
         try:
             for t in self.staged:
-                self.warehouse.point(t.layer, t.name, t.path, t.partition_by)
+                self.warehouse.point(t)
         except BaseException:
             self.warehouse.undo_publish()
             raise
@@ -134,15 +146,11 @@ class Warehouse:
 
     def record_locations(self, staged: list[StagedTable]) -> None:
         """Note in the catalog where the tables are read from now, all in one change."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {JOURNAL.split('.')[0]}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STATE_DATABASE}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {JOURNAL} (table_name STRING) USING parquet")
         notes = []
         for t in staged:
-            note = {"layer": t.layer, "name": t.name, "path": None, "partition_by": []}
-            if self.exists(t.layer, t.name):
-                note["path"] = self.location(t.layer, t.name)
-                note["partition_by"] = [c.name for c in self.spark.catalog.listColumns(qualified(t.layer, t.name)) if c.isPartition]
-            text = json.dumps(note).replace("\\", "\\\\").replace("'", "\\'")
+            text = json.dumps(asdict(self.current(t.layer, t.name))).replace("\\", "\\\\").replace("'", "\\'")
             notes.append(f"'publishing.{t.layer}.{t.name}' = '{text}'")
         if notes:
             self.spark.sql(f"ALTER TABLE {JOURNAL} SET TBLPROPERTIES ({', '.join(notes)})")
@@ -150,10 +158,11 @@ class Warehouse:
     def undo_publish(self) -> None:
         """Put the tables of an unfinished publish back to where they were read from before it."""
         for note in self._recorded().values():
-            if note["path"] is None:
-                self.spark.sql(f"DROP TABLE IF EXISTS {qualified(note['layer'], note['name'])}")
+            former = StagedTable(**note)
+            if former.path is None:
+                self.spark.sql(f"DROP TABLE IF EXISTS {qualified(former.layer, former.name)}")
             else:
-                self.point(note["layer"], note["name"], note["path"], tuple(note["partition_by"]))
+                self.point(former)
         self.forget_locations()
 
     def forget_locations(self) -> None:
@@ -164,9 +173,20 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(qualified(layer, name))
 
+    def described(self, layer: str, name: str) -> dict[str, str]:
+        return {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(layer, name)}").collect()}
+
     def location(self, layer: str, name: str) -> str:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(layer, name)}").collect()
-        return next(r["data_type"] for r in described if r["col_name"] == "Location")
+        return self.described(layer, name)["Location"]
+
+    def current(self, layer: str, name: str) -> StagedTable:
+        """What a table reads now; its path is None if there is no such table."""
+        if not self.exists(layer, name):
+            return StagedTable(layer, name, None)
+        described = self.described(layer, name)
+        partitions = tuple(c.name for c in self.spark.catalog.listColumns(qualified(layer, name)) if c.isPartition)
+        number = int(described.get("Num Buckets") or 0)
+        return StagedTable(layer, name, described["Location"], partitions, (described["Bucket Columns"].strip("[]`"), number) if number else None)
 
     def note_source_state(self, layer: str, name: str, state: str) -> None:
         """Note what the snapshot that the table reads now was built from; the note holds for that snapshot only."""
@@ -179,24 +199,29 @@ class Warehouse:
         properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified(layer, name)}").collect()}
         return properties.get("built_from") == f"{self.location(layer, name).rsplit('/', 1)[-1]} {state}"
 
-    def point(self, layer: str, name: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Make ``layer.name`` read the snapshot at ``path`` (a catalog-only change)."""
-        spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
-        target = qualified(layer, name)
-        escaped = path.replace("'", "\\'")
-        if partition_by:
-            # Partitioned tables are re-declared over the new snapshot (the partition columns
-            # are inferred from its directories) and their partitions registered; dropping an
-            # external table leaves its files alone.
-            spark.sql(f"DROP TABLE IF EXISTS {target}")
-            spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{escaped}'")
+    def point(self, t: StagedTable) -> None:
+        """Make the table read the snapshot at its path (a catalog-only change)."""
+        spark, target = self.spark, qualified(t.layer, t.name)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(t.layer)}")
+        escaped = t.path.replace("'", "\\'")
+        columns = spark.read.parquet(t.path).schema
+        # Moving a table keeps its columns and layout; otherwise it is declared anew (dropping an external table leaves its files alone).
+        if not t.partition_by and not t.buckets and self.exists(t.layer, t.name):
+            old = self.current(t.layer, t.name)
+            if not old.partition_by and not old.buckets and spark.table(target).schema.simpleString() == columns.simpleString():
+                spark.sql(f"ALTER TABLE {target} SET LOCATION '{escaped}'")
+                spark.sql(f"REFRESH TABLE {target}")
+                return
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        if t.buckets:
+            key, number = t.buckets
+            declared = ", ".join(f"{_quote(c.name)} {c.dataType.simpleString()}" for c in columns)
+            clustered = f"CLUSTERED BY ({_quote(key)}) SORTED BY ({_quote(key)}) INTO {number} BUCKETS"
+            spark.sql(f"CREATE TABLE {target} ({declared}) USING parquet {clustered} LOCATION '{escaped}'")
+            return
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{escaped}'")
+        if t.partition_by:
             spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
-        elif self.exists(layer, name):
-            spark.sql(f"ALTER TABLE {target} SET LOCATION '{escaped}'")
-            spark.sql(f"REFRESH TABLE {target}")
-        else:
-            spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{escaped}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(qualified(layer, name))
