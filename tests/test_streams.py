@@ -1,8 +1,12 @@
 """Streaming ingest and counts survive a stop and restart, on made-up shipment files."""
 
+import glob
 import os
 
 from tests.fixtures import frame
+from wharfline import jobs
+from wharfline.plans.silver import silver_shipment
+from wharfline.sources.warehouse import Warehouse
 from wharfline.streaming import shipments as streams
 
 
@@ -44,3 +48,16 @@ def test_on_time_counts_after_restart(spark, scratch_dir):
     streams.carrier_on_time_counts(spark, landing + "/*", f"{out}/table", f"{out}/ck")
     row = streams.read_on_time(spark, f"{out}/table").first()
     assert (row.carrier, row.delivered, row.on_time, row.on_time_rate) == ("C1", 2, 1, 0.5)
+
+
+def test_stream_adds_to_the_silver_table(spark, scratch_dir):
+    wh = Warehouse(spark)
+    wh.publish_one("silver", "shipment", silver_shipment(frame(spark, "shipment", _rows(["S1", "S9"], created="2020-01-01"))))
+    frame(spark, "shipment", _rows(["S1", "S2"])).coalesce(1).write.parquet(os.path.join(scratch_dir, "written"))
+    (part,) = glob.glob(os.path.join(scratch_dir, "written", "part-*.parquet"))
+    os.rename(part, os.path.join(scratch_dir, "shipments.parquet"))
+    for _ in range(2):
+        assert jobs.shipment_stream_ingest(spark, scratch_dir).count() == 2
+        # A shipment that the table already held stays as it is.
+        held = {r.shipmentIdentifier: r.dateCreated.year for r in wh.table("silver", "shipment").collect()}
+        assert held == {"S1": 2020, "S2": 2025, "S9": 2020}

@@ -503,11 +503,18 @@ def _stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
 
 
 def shipment_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = _stream_root(spark, "shipment_ingest", source_dir)
+    """Ingest new shipment files, add their shipments to the silver table, and return all that this stream has ingested."""
+    root, wh = _stream_root(spark, "shipment_ingest", source_dir), Warehouse(spark)
     streams.ingest_shipments(
         spark, source_dir, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint", pattern=FEED_FILES["shipment"] + "*"
     )
-    return Warehouse(spark).publish_one("silver", "shipment", streams.read_ingested(spark, f"{root}/table"))
+    ingested = streams.read_ingested(spark, f"{root}/table")
+    new = ingested
+    if wh.exists("silver", "shipment"):
+        stored = wh.table("silver", "shipment").select(ingested.columns)
+        new = stored.unionByName(ingested.join(stored, "shipmentIdentifier", "left_anti"))
+    wh.publish_one("silver", "shipment", new)
+    return ingested
 
 
 def carrier_on_time_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ class Star:
     def _number(self, name: str, df: DataFrame, order_by, unique: bool = True) -> DataFrame:
         if not self.number_facts and name not in DIMENSIONS:
             return df.withColumn(GOLD_KEYS[name][0], F.lit(None).cast("long"))
-        if name in self.published:
+        if GOLD_KEYS[name][1]:
             return self._dimension(name, df)
         return number_rows(df, GOLD_KEYS[name][0], order_by, unique_order=unique)[0]
 
@@ -122,7 +122,9 @@ class Star:
                 new, _ = number_rows(joined.where(F.col(key).isNull()).drop(key), key, [natural], start=count + 1)
                 return joined.where(F.col(key).isNotNull()).unionByName(new)
             self.moved[name] = old
-        return number_rows(df, key, [natural])[0]
+        # Only the identifiers are sorted and numbered; the rows find their numbers as they are written.
+        numbers, _ = number_rows(df.select(natural), key, [natural])
+        return df.join(numbers, natural, "left").select(key, *df.columns)
 
     # -- dimensions ------------------------------------------------------------------------
 

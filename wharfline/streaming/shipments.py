@@ -13,7 +13,7 @@ restarted query continues where it stopped.
   quarantine table.
 * ``carrier_on_time_counts`` keeps per-carrier delivered and on-time counts in
   the streaming state store (no watermark: no row is dropped for lateness) and
-  rewrites the small result table after every batch.
+  writes the small result table anew after every batch, beside the earlier ones.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ def _batch_ids(spark: SparkSession, path: str) -> DataFrame | None:
     """Identifiers written so far with their batch, or None before the first batch."""
     try:
         return spark.read.parquet(path).select("shipmentIdentifier", "batch")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -116,7 +118,9 @@ def carrier_on_time_counts(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        # Each batch holds all counts; readers take the last one that is noted as finished.
+        batch.write.mode("overwrite").parquet(f"{target}/counts-{batch_id}")
+        spark.range(batch_id, batch_id + 1, numPartitions=1).write.mode("append").parquet(f"{target}/finished")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -129,6 +133,7 @@ def carrier_on_time_counts(
 
 
 def read_on_time(spark: SparkSession, target: str) -> DataFrame:
-    counts = spark.read.parquet(target)
+    last = spark.read.parquet(f"{target}/finished").agg(F.max("id")).first()[0]
+    counts = spark.read.parquet(f"{target}/counts-{last}")
     rate = F.when(F.col("delivered") > 0, F.col("on_time") / F.col("delivered"))
     return counts.select("carrier", "delivered", "on_time", rate.cast("double").alias("on_time_rate"))
