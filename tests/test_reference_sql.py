@@ -7,8 +7,8 @@ import pytest
 from tests.oracle import assert_same_rows
 from wharfline import jobs
 from wharfline.operators.quality import IntegrityError
-from wharfline.plans.gold import DIMENSIONS
 from wharfline.plans.reference import reference_jobs, reference_sql
+from wharfline.schemas import GOLD_KEYS
 
 # Jobs whose row order is part of the result.
 ORDERED = {
@@ -28,9 +28,9 @@ REFUSES_ORPHAN_PLANS = {"dim_supply_plan", "gold_layer_build", "warehouse_full_r
 @pytest.mark.parametrize("job", reference_jobs())
 def test_job_matches_reference_sql(spark, data_dir, job, scale):
     source = os.path.join(data_dir, scale)
-    # Published dimensions keep their numbers; the SQL states those of a first build.
-    for dimension in DIMENSIONS:
-        spark.sql(f"DROP TABLE IF EXISTS gold.{dimension}")
+    # Published records keep their numbers; the SQL states those of a first build.
+    for table in GOLD_KEYS:
+        spark.sql(f"DROP TABLE IF EXISTS gold.{table}")
     if scale == "odd" and job in REFUSES_ORPHAN_PLANS:
         with pytest.raises(IntegrityError):
             getattr(jobs, job)(spark, source)

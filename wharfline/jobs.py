@@ -269,6 +269,10 @@ def shipment_reporting_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark).publish_one("gold", "shipment_reporting_mart", star_reports.shipment_mart(star))
 
 
+def site_workload_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.site_workload(layers.current_gold(spark, source_dir, star_reports.WORKLOAD_TABLES))
+
+
 def gold_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the values that break a constraint, and return the count for each constraint."""
     values = star_reports.constrained_values(layers.current_gold(spark, source_dir))
@@ -277,6 +281,11 @@ def gold_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_reports.constraint_report(values)
 
 
+def gold_layer_build_reference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a gold build must come to, from the feeds alone."""
+    return audits.expected_gold_rows(Feeds(spark, source_dir).bronze())
+
+
 # -- history -------------------------------------------------------------------------------------
 
 
@@ -493,6 +502,11 @@ def facts_clustered_by_join_key(spark: SparkSession, source_dir: str) -> DataFra
     return layout.clustered_order_shipment_join(orders, shipments)
 
 
+def overdue_shipments(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return operations.overdue_shipments(read_shipment_times(feeds["shipment"]), feeds["order"], feeds["order_product"], as_of)
+
+
 # -- streams -------------------------------------------------------------------------------------
 
 

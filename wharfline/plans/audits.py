@@ -10,15 +10,16 @@ time it reaches a join.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.cleaning import blank_to_null, standard_key, trim_ws
 from wharfline.operators.joins import reconcile_keys
 from wharfline.operators.quality import primary_key_violations as pk_violations
-from wharfline.plans.gold import order_days
-from wharfline.plans.silver import shipment_times
+from wharfline.plans.gold import FACT_REFERENCES, order_days
+from wharfline.plans.silver import SILVER_BUILDERS, shipment_times
 from wharfline.schemas import FEED_FILES, NATURAL_KEYS, SHIPMENT_TIMES
 
 # Feeds with a primary key, by input table name.
@@ -258,3 +259,35 @@ def vendor_namesakes(organization: DataFrame) -> DataFrame:
     )
     return g.where(F.col("organizations") >= 2)
 
+
+
+def expected_gold_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and missing keys that each gold table must have, stated from the feeds without building the star.
+
+    ``blocking_rows`` are plans without a known part or location, which a gold build refuses.  References are checked one
+    at a time against their parent's identifiers, never against surrogate keys.
+    """
+    silver = {name: SILVER_BUILDERS[name](feeds[name]) for name in feeds}
+    parents = {
+        "dim_product": feeds["product"].select(F.col("partNumber").alias("__known")),
+        "dim_organization": feeds["organization"].select(F.col("organizationIdentifier").alias("__known")),
+        "dim_location": feeds["location"].select(F.col("locationIdentifier").alias("__known")),
+        "dim_date": order_days(feeds["order"]).withColumnRenamed("fullDate", "__known"),
+    }
+    facts = {"dim_supply_plan": "supply_plan", "dim_shipment": "shipment", "fact_order": "order", "fact_inventory": "inventory"}
+    none = F.lit(0).cast("long")
+
+    def counts(table: str, rows: DataFrame, null_keys: Column = none, blocking: Column = none) -> DataFrame:
+        measured = rows.agg(F.count(F.lit(1)).alias("row_count"), null_keys.alias("null_keys"), blocking.alias("blocking_rows"))
+        return measured.select(F.lit(table).alias("table_name"), "*")
+
+    found = [counts(table, rows) for table, rows in parents.items()]
+    for table, feed in facts.items():
+        columns = {c: parent for parent, roles in FACT_REFERENCES[table].items() for c in roles}
+        rows = silver[feed].select(*[(F.col(c).cast("date") if parent == "dim_date" else F.col(c)).alias(c) for c, parent in columns.items()])
+        for c, parent in columns.items():
+            rows = rows.join(parents[parent].withColumn(f"__has_{c}", F.lit(True)), F.col(c) == F.col("__known"), "left").drop("__known")
+        lacks = {c: F.col(f"__has_{c}").isNull() for c in columns}
+        must_have = [lacks[c] for c, parent in columns.items() if table == "dim_supply_plan" and parent != "dim_date"]
+        found.append(counts(table, rows, F.count_if(reduce(Column.__or__, lacks.values())), F.count_if(reduce(Column.__or__, must_have, F.lit(False)))))
+    return _union(found)

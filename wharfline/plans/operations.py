@@ -203,3 +203,24 @@ def top_parts_on_order_lines(order_product: DataFrame, k: int = 20) -> DataFrame
         F.count(F.lit(1)).alias("line_count")
     )
     return counts.orderBy(F.col("line_count").desc(), F.col("partNumber").asc()).limit(k)
+
+
+def overdue_shipments(shipment_times: DataFrame, order: DataFrame, order_product: DataFrame, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Shipments that should have arrived before ``as_of`` and had not, with the order and the parts that wait for them."""
+    moment = F.lit(as_of).cast("timestamp_ntz")
+    waiting = F.col("actualTimeOfArrival").isNull() | (F.col("actualTimeOfArrival") >= moment)
+    late = shipment_times.where((F.col("committedTimeOfArrival") < moment) & waiting).select(
+        "shipmentIdentifier",
+        F.col("carrierOrganizationIdentifier").alias("carrier"),
+        F.col("buyerOrganizationIdentifier").alias("buyer"),
+        F.date_diff(F.lit(as_of), F.col("committedTimeOfArrival").cast("date")).alias("days_overdue"),
+        F.coalesce("revisedEstimatedTimeOfArrival", "estimatedTimeOfArrival").alias("latest_estimate"),
+    )
+    orders = order.select(
+        F.col("orderIdentifier").alias("shipmentIdentifier"), F.col("totalValue").alias("order_value"), F.col("orderValueCurrency").alias("currency")
+    )
+    # Overdue shipments are few, so lines are reduced to theirs before any are counted.
+    lines = order_product.select(F.col("orderIdentifier").alias("shipmentIdentifier"), "partNumber")
+    parts = lines.join(late.select("shipmentIdentifier"), "shipmentIdentifier", "left_semi").groupBy("shipmentIdentifier")
+    parts = parts.agg(F.count_distinct("partNumber").alias("parts"))
+    return late.join(orders, "shipmentIdentifier", "left").join(parts, "shipmentIdentifier", "left").fillna(0, ["parts"])

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.functions.cleaning import blank_to_null, month_text
 from wharfline.operators.joins import lookup_join
 from wharfline.schemas import GOLD_FOREIGN_KEYS, GOLD_KEYS, GOLD_TABLES
 from wharfline.sources.warehouse import saved
@@ -42,6 +43,36 @@ def shipment_mart(star: Mapping[str, DataFrame]) -> DataFrame:
     return mart.join(orders, "shipmentIdentifier", "left").select(*own, *MART_NAMES, *ORDER_MEASURES)
 
 
+WORKLOAD_TABLES = ("dim_location", "dim_date", "fact_order", "dim_shipment")
+
+# What is counted per site and month: table, location key and date key.
+WORKLOAD = {
+    "orders_due": ("fact_order", "shipFromLocKey", "plannedShipDateKey"),
+    "shipments_out": ("dim_shipment", "shipFromLocKey", "actualShipDateKey"),
+    "shipments_in": ("dim_shipment", "shipToLocKey", "actualArrivalKey"),
+}
+
+
+def site_workload(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Orders and shipments that each site handles per month, with totals per region and over all sites.
+
+    Rows are counted by their keys first, so the busiest site is one row per day when names and months are looked up.
+    """
+    counted = []
+    for out, (table, site, day) in WORKLOAD.items():
+        counts = star[table].groupBy(F.col(site).alias("locationKey"), F.col(day).alias("dateKey")).count()
+        counted.append(counts.select("locationKey", "dateKey", *[(F.col("count") if c == out else F.lit(0)).alias(c) for c in WORKLOAD]))
+    region = F.upper(F.coalesce(blank_to_null("geo"), F.lit("UNKNOWN")))
+    sites = star["dim_location"].select("locationKey", "locationIdentifier", region.alias("region"))
+    months = star["dim_date"].select("dateKey", month_text("fullDate").alias("month"))
+    rows = reduce(DataFrame.unionByName, counted).join(sites, "locationKey").join(months, "dateKey")
+    sums = [F.sum(c).cast("long").alias(c) for c in WORKLOAD]
+    totals = rows.rollup("month", "region", "locationIdentifier").agg(F.grouping_id().alias("grouping"), *sums)
+    level = F.element_at(F.create_map(*[F.lit(v) for pair in {0: "site", 1: "region", 3: "all"}.items() for v in pair]), F.col("grouping").cast("int"))
+    # The rollup's last row, over all months, is left out.
+    return totals.where("grouping < 7").select(level.alias("level"), "region", "locationIdentifier", "month", *WORKLOAD)
+
+
 def declared_constraints() -> list[tuple[str, str, str, str | None]]:
     """(table, column, constraint type, parent table) of every constraint of the star."""
     found = []
