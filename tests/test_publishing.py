@@ -23,11 +23,11 @@ def test_a_publish_cut_short_changes_nothing(spark, monkeypatch, stopped):
     publish(wh, 1)
     point = Warehouse.point
 
-    def fails(self, table):
+    def fails(self, table, former):
         if table.name == "second":
             monkeypatch.setattr(Warehouse, "point", point)
             raise RuntimeError("stop")
-        point(self, table)
+        point(self, table, former)
 
     monkeypatch.setattr(Warehouse, "point", fails)
     if stopped:  # A process that is killed can't undo anything itself.

@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.plans import analytics, audits, clusters, delay_model, gold, history, layers, operations, planning, repairs, star_reports
+from wharfline.plans import analytics, audits, clusters, conformed, delay_model, gold, history, layers, operations, planning, repairs, star_reports
 from wharfline.plans.gold import Star
 from wharfline.plans.layers import Feeds
 from wharfline.plans.silver import SILVER_BUILDERS, read_shipment_times
@@ -281,6 +281,11 @@ def gold_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_reports.constraint_report(values)
 
 
+def conformed_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star of repaired feeds and return its shipments, read back through their keys."""
+    return conformed.conformed_shipments(conformed.publish_conformed_star(Warehouse(spark), Feeds(spark, source_dir).bronze()))
+
+
 def gold_layer_build_reference(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a gold build must come to, from the feeds alone."""
     return audits.expected_gold_rows(Feeds(spark, source_dir).bronze())

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,10 @@ class StagedTable:
     partition_by: tuple[str, ...] = ()
     # Column that rows are dealt into buckets by, and the number of buckets.
     buckets: tuple[str, int] | None = None
+    columns: str = ""
+
+    def is_plain(self) -> bool:
+        return self.path is not None and not self.partition_by and not self.buckets
 
 
 @dataclass
@@ -104,7 +109,7 @@ class Build:
             self.warehouse.spark.sql(f"DROP TABLE {passing}")
         else:
             writer.parquet(path)
-        self.staged.append(StagedTable(layer, name, path, tuple(partition_by or ()), buckets))
+        self.staged.append(StagedTable(layer, name, path, tuple(partition_by or ()), buckets, df.schema.simpleString()))
         return self.warehouse.spark.read.parquet(path)
 
     def staged_frame(self, layer: str, name: str) -> DataFrame:
@@ -115,10 +120,10 @@ class Build:
 
     def publish(self) -> None:
         """Point every staged table's catalog entry at its new snapshot, or none of them."""
-        self.warehouse.record_locations(self.staged)
+        former = self.warehouse.record_locations(self.staged)
         try:
-            for t in self.staged:
-                self.warehouse.point(t)
+            for t, before in zip(self.staged, former):
+                self.warehouse.point(t, before)
         except BaseException:
             self.warehouse.undo_publish()
             raise
@@ -144,16 +149,17 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {JOURNAL}").collect()
         return {r["key"]: json.loads(r["value"]) for r in rows if r["key"].startswith("publishing.")}
 
-    def record_locations(self, staged: list[StagedTable]) -> None:
-        """Note in the catalog where the tables are read from now, all in one change."""
+    def record_locations(self, staged: list[StagedTable]) -> list[StagedTable]:
+        """Note in the catalog what the tables read now, all in one change; returns the same."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STATE_DATABASE}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {JOURNAL} (table_name STRING) USING parquet")
-        notes = []
-        for t in staged:
-            text = json.dumps(asdict(self.current(t.layer, t.name))).replace("\\", "\\\\").replace("'", "\\'")
+        notes, former = [], [self.current(t.layer, t.name) for t in staged]
+        for t in former:
+            text = json.dumps(asdict(t)).replace("\\", "\\\\").replace("'", "\\'")
             notes.append(f"'publishing.{t.layer}.{t.name}' = '{text}'")
         if notes:
             self.spark.sql(f"ALTER TABLE {JOURNAL} SET TBLPROPERTIES ({', '.join(notes)})")
+        return former
 
     def undo_publish(self) -> None:
         """Put the tables of an unfinished publish back to where they were read from before it."""
@@ -162,7 +168,7 @@ class Warehouse:
             if former.path is None:
                 self.spark.sql(f"DROP TABLE IF EXISTS {qualified(former.layer, former.name)}")
             else:
-                self.point(former)
+                self.point(former, self.current(former.layer, former.name))
         self.forget_locations()
 
     def forget_locations(self) -> None:
@@ -173,20 +179,23 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(qualified(layer, name))
 
-    def described(self, layer: str, name: str) -> dict[str, str]:
-        return {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(layer, name)}").collect()}
+    def described(self, layer: str, name: str) -> tuple[dict[str, str], tuple[str, ...]]:
+        """A table's details, and the columns it is partitioned by."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(layer, name)}").collect()
+        labels = [r["col_name"] for r in rows]
+        start = labels.index("# Partition Information") + 2 if "# Partition Information" in labels else len(labels)
+        return {r["col_name"]: r["data_type"] for r in rows}, tuple(takewhile(bool, labels[start:]))
 
     def location(self, layer: str, name: str) -> str:
-        return self.described(layer, name)["Location"]
+        return self.described(layer, name)[0]["Location"]
 
     def current(self, layer: str, name: str) -> StagedTable:
         """What a table reads now; its path is None if there is no such table."""
         if not self.exists(layer, name):
             return StagedTable(layer, name, None)
-        described = self.described(layer, name)
-        partitions = tuple(c.name for c in self.spark.catalog.listColumns(qualified(layer, name)) if c.isPartition)
-        number = int(described.get("Num Buckets") or 0)
-        return StagedTable(layer, name, described["Location"], partitions, (described["Bucket Columns"].strip("[]`"), number) if number else None)
+        described, partitions = self.described(layer, name)
+        buckets = (described["Bucket Columns"].strip("[]`"), int(described["Num Buckets"])) if "Num Buckets" in described else None
+        return StagedTable(layer, name, described["Location"], partitions, buckets, self.table(layer, name).schema.simpleString())
 
     def note_source_state(self, layer: str, name: str, state: str) -> None:
         """Note what the snapshot that the table reads now was built from; the note holds for that snapshot only."""
@@ -199,23 +208,20 @@ class Warehouse:
         properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified(layer, name)}").collect()}
         return properties.get("built_from") == f"{self.location(layer, name).rsplit('/', 1)[-1]} {state}"
 
-    def point(self, t: StagedTable) -> None:
-        """Make the table read the snapshot at its path (a catalog-only change)."""
+    def point(self, t: StagedTable, former: StagedTable) -> None:
+        """Make a table that reads ``former`` now read the snapshot ``t`` (a catalog-only change)."""
         spark, target = self.spark, qualified(t.layer, t.name)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(t.layer)}")
         escaped = t.path.replace("'", "\\'")
-        columns = spark.read.parquet(t.path).schema
         # Moving a table keeps its columns and layout; otherwise it is declared anew (dropping an external table leaves its files alone).
-        if not t.partition_by and not t.buckets and self.exists(t.layer, t.name):
-            old = self.current(t.layer, t.name)
-            if not old.partition_by and not old.buckets and spark.table(target).schema.simpleString() == columns.simpleString():
-                spark.sql(f"ALTER TABLE {target} SET LOCATION '{escaped}'")
-                spark.sql(f"REFRESH TABLE {target}")
-                return
+        if t.is_plain() and former.is_plain() and t.columns == former.columns:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{escaped}'")
+            spark.sql(f"REFRESH TABLE {target}")
+            return
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(t.layer)}")
         spark.sql(f"DROP TABLE IF EXISTS {target}")
         if t.buckets:
             key, number = t.buckets
-            declared = ", ".join(f"{_quote(c.name)} {c.dataType.simpleString()}" for c in columns)
+            declared = ", ".join(f"{_quote(c.name)} {c.dataType.simpleString()}" for c in spark.read.parquet(t.path).schema)
             clustered = f"CLUSTERED BY ({_quote(key)}) SORTED BY ({_quote(key)}) INTO {number} BUCKETS"
             spark.sql(f"CREATE TABLE {target} ({declared}) USING parquet {clustered} LOCATION '{escaped}'")
             return
