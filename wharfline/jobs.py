@@ -179,8 +179,9 @@ def planned_quantity_by_location(
 def planned_quantity_sql_function(
     spark: SparkSession, source_dir: str, start_date="2025-01-01", end_date="2025-01-31"
 ) -> DataFrame:
-    """Create ``get_total_planned_quantity`` over the published star and return one call of it."""
-    layers.current_gold(spark, source_dir, ["dim_supply_plan"])
+    """Create ``get_total_planned_quantity`` over published tables and return one call of it."""
+    layers.current_silver(spark, source_dir, "supply_plan")
+    layers.current_gold(spark, source_dir, ["dim_date", "dim_location"])
     analytics.create_planned_quantity_function(spark)
     return spark.sql(
         "SELECT * FROM get_total_planned_quantity(DATE(:start_date), DATE(:end_date))",

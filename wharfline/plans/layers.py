@@ -115,6 +115,18 @@ def current_gold(spark: SparkSession, source_dir: str, names: Iterable[str] = GO
     return {n: wh.table("gold", n) for n in names}
 
 
+def current_silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A published silver table; it is built first if it is missing or comes from other or older feeds."""
+    wh, feeds = Warehouse(spark), Feeds(spark, source_dir)
+    state = feeds.state()
+    if not wh.is_built_from("silver", name, state):
+        build = wh.build()
+        build.source_state = state
+        stage_silver(build, feeds, [name])
+        build.publish()
+    return wh.table("silver", name)
+
+
 def published_star(warehouse: Warehouse, silver: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame] | None = None) -> Star:
     """A star whose records go on from the numbers already published."""
     named = [table for table, (_, natural) in GOLD_KEYS.items() if natural and warehouse.exists("gold", table)]
