@@ -3,29 +3,59 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from wharfline.llm.toxicity import Examples, drop_toxic, learn, score_toxicity, toxicity_scores, weighted
+from wharfline.llm import toxicity
+from wharfline.llm.toxicity import Examples, Terms, drop_toxic, learn, score_toxicity, toxicity_scores, weighted, words_of
 
 
-def test_nearest_examples_are_exact():
+def example_index(texts, telling, idf=None, ids=None, toxic=None):
+    words = sorted({w for t in texts for w in words_of(t)})
+    terms = Terms(telling, pa.array(words, pa.binary()))
+    idf = np.array([1 + t % 7 / 5 for t in range(len(terms))]) if idf is None else idf
+    ids = np.arange(len(texts)) if ids is None else ids
+    return Examples.of(terms, idf, ids, np.zeros(len(texts), bool) if toxic is None else toxic, terms.counts(texts))
+
+
+@pytest.mark.parametrize("telling", [[], [b"w1", b"w25"]])
+def test_nearest_examples_are_exact(telling, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON_WORDS", 10)
     rnd = random.Random(2)
-    counts = lambda: tuple((t, rnd.randrange(1, 4)) for t in sorted(rnd.sample(range(12), rnd.randrange(0, 5))))
-    idf = np.array([1 + t / 5 for t in range(12)])
-    examples = [(i, rnd.random() < 0.5, counts()) for i in rnd.sample(range(5000), 700)]
-    index = Examples.of({}, idf, examples)
-
-    def dense(c):
-        v = np.zeros(12)
-        terms, weights = weighted(idf, c)
-        v[terms] = weights
-        return v
-
-    for query in filter(None, (counts() for _ in range(60))):
-        cosines = [(-round(float(dense(query) @ dense(c)), 9), i) for i, _, c in examples if c]
-        want = [(i, -s) for s, i in sorted(cosines)[:15] if s < 0]
-        at, got = index.nearest(query, 15)
-        assert list(zip(index.ids[at].tolist(), got.tolist())) == want
+    text = lambda: " ".join(f"w{int(rnd.paretovariate(0.6)) % 300}" for _ in range(rnd.randrange(0, 12))).encode()
+    texts = [text() for _ in range(700)]
+    index = example_index(texts, telling)
+
+    def dense(texts):
+        owner, terms, times = index.terms.counts(texts)
+        vectors = np.zeros((len(texts), len(index.terms)))
+        vectors[owner, terms] = weighted(index.idf, len(telling), owner, terms, times, len(texts))
+        return vectors
+
+    queries = [text() for _ in range(60)] + texts[:20]
+    owner, terms, times = index.terms.counts(queries)
+    found = index.nearest((owner, terms, weighted(index.idf, len(telling), owner, terms, times, len(queries))), len(queries), 15)
+    for cosines, (at, got) in zip(dense(queries) @ dense(texts).T, found):
+        want = np.sort(cosines[cosines > 1e-4])[::-1]
+        assert len(at) >= min(15, len(want)) and np.allclose(got[:15], want[:15], atol=3e-5)
+        assert np.allclose(cosines[index.ids[at]], got, atol=3e-5)
+        # All that tie with the last are there.
+        assert len(at) >= (want > got[-1] + 3e-5).sum() if len(at) else not len(want)
+
+
+def test_copies_of_examples_with_rare_words_only():
+    # Every word stands in one text; the texts are made up for the test.
+    texts = [" ".join(f"x{i}y{j}" for j in range(20)).encode() for i in range(300)]
+    toxic = np.arange(300) % 10 == 0
+    scores = np.array([r["score"] for r in example_index(texts, [b"insult"], toxic=toxic).score(texts)])
+    assert (scores[toxic] >= 0.7).all() and (scores[~toxic] < 0.3).all()
+
+
+def test_ids_never_sway_a_score():
+    texts, toxic = [b"the same words"] * 20 + [b"other words"] * 5, np.arange(25) % 2 == 0
+    one, two = (example_index(texts, [], ids=ids, toxic=toxic).score([b"the same words"]) for ids in (np.arange(25), np.arange(25)[::-1].copy()))
+    assert one[0]["score"] == pytest.approx(two[0]["score"])
 
 
 def test_held_out_labels(spark, data_dir):
