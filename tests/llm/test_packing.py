@@ -1,6 +1,7 @@
 """Packed sequences hold every id once, in order, with almost no padding."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -31,6 +32,20 @@ def test_word_table_gives_the_tokenizer_s_ids(spark, data_dir, name):
         assert ids.tolist() == [i for e in plain.encode_batch(part, add_special_tokens=False) for i in e.ids]
 
 
+def test_random_strings_get_the_tokenizer_s_ids(tokenizer):
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "\u0130", "\u0327", "\u0301", "\u0307", "\u212b", "\u00c5", "\u03a3", "\u00df",
+             "\ufb01", "\u00a0", "\u2003", "\u200b", "\x85", "\x0b", "\r\n", "\t", " ", "\n", ".", ",", "'s", "'LL", "don't", "Word", "A", "\u00e9",
+             "23", "\u00b2", "\u4e2d", "\uac00", "\u1100", "\u1161", "\u0905", "\u093f", "\u0a5b", "_", "<", "|", ">", "!", "\x00", "\x1c", "\x1f"]
+    rnd = random.Random(7)
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(50_000)]
+    encoder = WordEncoder(tokenizer.to_str())
+    for start in range(0, len(texts), 5000):
+        part = texts[start : start + 5000]
+        ids, sizes = encoder.encode(part)
+        want = [e.ids for e in tokenizer.encode_batch(part, add_special_tokens=False)]
+        assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_every_id_is_packed_once(spark, data_dir, tokenizer):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     rows = [tuple(r) for r in docs.collect()] + [(10_000 + i, t) for i, t in enumerate(ODD)] + [(None, "no id")]

@@ -12,11 +12,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Words kept in one worker's table before it starts anew; about 150 bytes each.
@@ -28,7 +30,11 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # letters then go straight to the merge step.
 LETTER_RUN = r"[\p{L}]+"
 LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
-MARK_AFTER_MARK = re.compile(r"[.,](?<=(?:[^\w\s]|_).)", re.S)
+# Python takes the separators 1C to 1F as white space, tokenizers as marks.
+MARK_AFTER_MARK = re.compile(r"[.,](?<=(?:[^\w\s]|[_\x1c-\x1f]).)", re.S)
+
+# Marks that combine with the letter before them, and the one letter whose lower case has such a mark.
+COMBINING = regex.compile(r"[\p{M}\u0130]")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -50,6 +56,8 @@ class WordEncoder:
         self.table_words = table_words
         self.by_word = self._white_space_is_dropped()
         self.letters = self._letter_table(json.loads(spec)) if self.by_word else None
+        added = "|".join(re.escape(t["content"]) for t in json.loads(spec).get("added_tokens") or [])
+        self.control = re.compile(added, re.I) if added else None
         self._clear()
 
     def _ids(self, text: str) -> list[int]:
@@ -117,6 +125,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text."""
+        whole = [i for i, t in enumerate(texts) if self.by_word and self._needs_context(t)]
+        if not whole:
+            return self._encode(texts)
+        ids, sizes = self._encode([*map({i: "" for i in whole}.get, range(len(texts)), texts)])
+        own = [self._ids(texts[i]) for i in whole]
+        lengths = np.fromiter(map(len, own), np.int64, len(own))
+        flat = np.fromiter(chain.from_iterable(own), np.uint32, int(lengths.sum()))
+        ids = np.insert(ids, np.repeat(np.cumsum(sizes)[whole], lengths), flat)
+        sizes[whole] = lengths
+        return ids, sizes
+
+    def _needs_context(self, text: str) -> bool:
+        """Whether lower-casing or cutting a text up could change its ids.
+
+        Control tokens count only as they are written, and marks combine with letters before these are lower-cased.
+        """
+        if self.control and self.control.search(text):
+            return True
+        return not text.isascii() and (bool(COMBINING.search(text)) or not unicodedata.is_normalized("NFC", text))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
             ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
