@@ -46,6 +46,15 @@ GPL3 = """    This program is free software: you can redistribute it and/or modi
 
 GPL2 = GPL3.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
 
+LGPL = """   This library is free software; you can redistribute it and/or
+   modify it under the terms of the GNU Lesser General Public
+   License as published by the Free Software Foundation; either
+   version 2.1 of the License, or (at your option) any later version."""
+
+GPL2_ONLY = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation."""
+
 MPL = """// This Source Code Form is subject to the terms of the Mozilla Public
 // License, v. 2.0. If a copy of the MPL was not distributed with this
 // file, You can obtain one at https://mozilla.org/MPL/2.0/."""
@@ -74,10 +83,16 @@ NOTICES = [
     (GPL3, "GPL-3.0-or-later", ["gpl3-grant", "gpl-warranty", "gpl-details"]), (GPL2, "GPL-2.0-or-later", ["gpl2-grant", "gpl-warranty", "gpl-details"]),
     (MPL, "MPL-2.0", ["mpl2-grant"]), (ISC, "ISC", ["isc-grant"]), (BSD, "BSD-style", ["bsd-grant"]), (GO, "BSD-style", ["rights-reserved", "bsd-short"]),
     (CC0, "CC0-1.0", ["cc0-short"]), (CC.format(""), "CC-BY-4.0", ["cc-by-short"]), (CC.format("-ShareAlike"), "CC-BY-SA-4.0", ["cc-by-sa-short"]),
-    (CC.format("-NonCommercial"), "CC-BY-NC-4.0", ["cc-by-nc-short"])]
+    (CC.format("-NonCommercial"), "CC-BY-NC-4.0", ["cc-by-nc-short"]),
+    ("Copyright (c) 2020, The Authors\nAll rights reserved.\n\n" + BSD, "BSD-style", ["rights-reserved", "bsd-grant"]),
+    (LGPL, "LGPL-2.1-or-later", ["lgpl21-grant"]), (GPL2_ONLY, "GPL-2.0-only", ["gpl2-only-grant"]),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense", ["unlicense-grant"]),
+    ("Licensed under the Apache License 2.0.", "Apache-2.0", ["apache2-name"]),
+    ("// SPDX-License-Identifier: GPL-2.0-only\nint main()", "GPL-2.0-only", ["tag-GPL-2.0-only"]),
+    ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause", ["tag-BSD-3-Clause"])]
 
 CASES = [
-    (APACHE, ["Apache-2.0"]), (MIT, ["MIT"]), ("x\nReleased under the MIT License.\nAll rights reserved.", ["MIT", "Proprietary"]),
+    (APACHE, ["Apache-2.0"]), (MIT, ["MIT"]), ("x\nReleased under the MIT License.\nAll rights reserved.", ["MIT"]),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("the apache license is a licence", []), (None, []), ("", []),
     ("This work is licensed under the GNU General Public License, version 3.\n" * 3, ["GPL-3.0-only"]), ("Copyright. " * 50_000, [])]
 
@@ -93,7 +108,7 @@ def test_official_notices(spark):
     rows = [(i, text.replace("\n", end)) for end in ("\n", "\r\n") for i, (text, _, _) in enumerate(NOTICES)]
     for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect():
         _, licence, ids = NOTICES[r.key]
-        assert r.sentences == ids and licence in r.licences
+        assert r.sentences == ids and r.licences == [licence]
 
 
 def test_every_rule_can_fit(spark):
@@ -108,5 +123,7 @@ def test_licence_lines_of_documents(spark, data_dir):
              "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.", "Proprietary": "All rights reserved.",
              "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3."}
     got = {r.doc_id: set(r.licences) for r in document_licences(spark, f"{data_dir}/sf0.01").collect()}
-    assert got == {i: {k for k, line in lines.items() if re.search(f"^{re.escape(line)}$", t, re.M)} for i, t in docs.items()}
+    want = {i: {k for k, line in lines.items() if re.search(f"^{re.escape(line)}$", t, re.M)} for i, t in docs.items()}
+    # Reserved rights count only where no licence is granted.
+    assert got == {i: found - {"Proprietary"} or found for i, found in want.items()}
     assert sum(map(bool, got.values())) > 10

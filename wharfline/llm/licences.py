@@ -25,6 +25,7 @@ SENTENCES = {
     "apache2-copy": ["you may obtain a copy of the license at http www.apache.org licenses license 2.0", "you may obtain a copy of the license at https www.apache.org licenses license 2.0"],
     "as-is-license": ["unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"],
     "apache2-see": ["see the license for the specific language governing permissions and limitations under the license"],
+    "apache2-name": ["licensed under the apache license 2.0", "licensed under apache license 2.0", "licensed under the apache 2.0 license"],
     "mit-short": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"],
     "mit-notice": ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
@@ -36,6 +37,16 @@ SENTENCES = {
     "gpl2-short": ["licensed under the gnu general public license version 2", "this work is licensed under the gnu general public license version 2"],
     "gpl3-grant": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
     "gpl2-grant": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
+    "gpl2-only-grant": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+    ],
+    "lgpl21-grant": ["this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2.1 of the license or at your option any later version"],
+    "lgpl3-grant": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    ],
+    "unlicense-grant": ["this is free and unencumbered software released into the public domain"],
     "gpl-warranty": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"],
     "gpl-details": ["see the gnu general public license for more details"],
     "mpl2-grant": ["this source code form is subject to the terms of the mozilla public license v 2.0"],
@@ -71,20 +82,37 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-short"]),
     ("CC-BY-4.0", ["cc-by-short"]),
+    ("Apache-2.0", ["apache2-name"]),
+    ("GPL-2.0-only", ["gpl2-only-grant"]),
+    ("LGPL-2.1-or-later", ["lgpl21-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
     ("Proprietary", ["rights-reserved"]),
 ]
 
-NAMES_A_LICENCE = r"(?i)licen[sc]e|copyright|permi(?:ssion|tted)|rights reserved"
+# Licences that a file may name in a tag, as in "SPDX-License-Identifier: MIT".
+TAGGED = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+    "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later",
+    "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+]
+SENTENCES |= {f"tag-{name}": [f"spdx license identifier {name.lower().replace('-', ' ')}"] for name in TAGGED}
+RULES += [(name, [f"tag-{name}"]) for name in TAGGED]
+
+NAMES_A_LICENCE = r"(?i)licen[sc]e|copyright|permi(?:ssion|tted)|rights reserved|public domain"
 
 # A line break before a small letter, a digit or a bracket, with any comment sign, is inside a sentence.
 WRAPPED_LINE = r"\r?\n[ \t]*(?:\*|//|#|;|--)*[ \t]*(?=[a-z0-9(])"
+# A tag ends with its line, whatever follows.
+TAG_LINE = r"SPDX-License-Identifier:[^\r\n]*"
 SENTENCE_ENDS = r"[\r\n]+|(?<=[.:;!?])\s+"
 
 
 def sentence_ids(text: Column) -> Column:
     """Ids of the known licence sentences in a text, in their order."""
     known = {t: i for i, texts in SENTENCES.items() for t in texts}
-    marked = F.regexp_replace(F.regexp_replace(text, r"\|", " "), WRAPPED_LINE, " ")
+    marked = F.regexp_replace(F.regexp_replace(text, r"\|", " "), TAG_LINE, "$0|")
+    marked = F.regexp_replace(marked, WRAPPED_LINE, " ")
     marked = F.lower(F.concat(F.lit("|"), F.regexp_replace(marked, SENTENCE_ENDS, "|"), F.lit("|")))
     # Full stops stay only between two characters, as in a version number.
     plain = F.regexp_replace(F.regexp_replace(marked, r"[^a-z0-9.|]+|\.(?![a-z0-9])", " "), " +", " ")
@@ -97,7 +125,10 @@ def sentence_ids(text: Column) -> Column:
 
 
 def match_rules(ids: Column) -> Column:
-    """Licences stated by a sequence of sentence ids, in the order of the rules."""
+    """Licences stated by a sequence of sentence ids, in the order of the rules.
+
+    Reserved rights make a text proprietary only if it grants no licence.
+    """
     start = F.struct(F.array_join(F.transform(ids, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "").alias("left"), F.array().cast("array<string>").alias("found"))
     rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit("".join(f"<{i}>" for i in run)).alias("run")) for licence, run in RULES])
 
@@ -107,7 +138,11 @@ def match_rules(ids: Column) -> Column:
         left = F.when(fits, F.replace(state["left"], rule["run"], F.lit("|"))).otherwise(state["left"])
         return F.struct(left.alias("left"), F.when(fits, F.array_append(state["found"], rule["licence"])).otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(rules, start, apply, lambda state: F.array_distinct(state["found"]))
+    def granted(state: Column) -> Column:
+        others = F.array_remove(F.array_distinct(state["found"]), "Proprietary")
+        return F.when(F.size(others) > 0, others).otherwise(F.array_distinct(state["found"]))
+
+    return F.aggregate(rules, start, apply, granted)
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
