@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -136,8 +137,8 @@ def weighted(idf: np.ndarray, telling: int, owner: np.ndarray, terms: np.ndarray
 class Examples:
     """Vectors of labelled examples as a block-max inverted index.
 
-    The commonest terms are kept as a matrix, with the largest weight of each in every block; rarer ones as lists
-    of the examples that have them.
+    The commonest terms form a matrix, with the largest weight of each in every block; rarer ones have lists
+    of the examples that hold them.  The matrix is mostly empty, so only its filled cells are sent to tasks.
     """
 
     terms: Terms
@@ -148,7 +149,8 @@ class Examples:
     base_without_terms: float
     # Term to column of the matrix, or -1.
     column: np.ndarray
-    common: np.ndarray
+    cells: np.ndarray
+    cell_weights: np.ndarray
     highest: np.ndarray
     starts: np.ndarray
     places: np.ndarray
@@ -176,17 +178,27 @@ class Examples:
         place = np.zeros(len(ids), np.int64)
         place[order] = np.arange(len(order))
         blocks = -(-len(order) // BLOCK)
-        common = np.zeros((blocks * BLOCK, len(columns)), np.float32)
+        small = lambda values, most: values.astype(np.min_scalar_type(most))
         dense = column[term] >= 0
-        common[place[owner[dense]], column[term[dense]]] = weights[dense]
+        rows, across = place[owner[dense]], column[term[dense]]
+        highest = np.zeros((blocks, len(columns)), np.float32)
+        np.maximum.at(highest, (rows // BLOCK, across), weights[dense])
+        cells = small(rows * len(columns) + across, blocks * BLOCK * len(columns))
         rare = np.flatnonzero(~dense)
         rare = rare[np.argsort(term[rare], kind="stable")]
-        starts = np.concatenate([[0], np.cumsum(np.bincount(term[rare], minlength=len(terms)))])
+        starts = small(np.concatenate([[0], np.cumsum(np.bincount(term[rare], minlength=len(terms)))]), len(rare))
+        places = small(place[owner[rare]], len(ids))
         without = np.setdiff1d(np.arange(len(ids)), found)
         share = lambda votes: float(votes.mean()) if len(votes) else 0.0
-        highest = common.reshape(blocks, BLOCK, len(columns)).max(1)
-        places = place[owner[rare]].astype(np.int32)
-        return cls(terms, idf, ids[order], toxic[order].astype(float), share(toxic), share(toxic[without]), column, common, highest, starts, places, weights[rare])
+        votes, bases = toxic[order].astype(float), (share(toxic), share(toxic[without]))
+        return cls(terms, idf, ids[order], votes, *bases, column, cells, weights[dense], highest, starts, places, weights[rare])
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """Weights of the commonest terms, one row for each example."""
+        weights = np.zeros((len(self.highest) * BLOCK, self.highest.shape[1]), np.float32)
+        weights.reshape(-1)[self.cells] = self.cell_weights
+        return weights
 
     def nearest(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], rows: int, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, places and cosines of the k most similar examples, and of all that tie with the last.
@@ -197,11 +209,12 @@ class Examples:
         owner, terms, weights = vectors
         columns, blocks = self.column[terms], len(self.highest)
         dense = columns >= 0
-        common = np.zeros((rows, self.common.shape[1]), np.float32)
+        common = np.zeros((rows, self.highest.shape[1]), np.float32)
         common[owner[dense], columns[dense]] = weights[dense]
         owner, terms, weights = owner[~dense], terms[~dense], weights[~dense].astype(np.float32)
-        sizes = self.starts[terms + 1] - self.starts[terms]
-        take = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        starts = self.starts[terms].astype(np.int64)
+        sizes = self.starts[terms + 1] - starts
+        take = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         at = np.repeat(owner * blocks * BLOCK, sizes) + self.places[take]
         products = self.weights[take] * np.repeat(weights, sizes)
         sums = np.bincount(at, products, rows * blocks * BLOCK).astype(float, copy=False).reshape(rows, blocks, BLOCK)
