@@ -61,3 +61,15 @@ def test_stream_adds_to_the_silver_table(spark, scratch_dir):
         # A shipment that the table already held stays as it is.
         held = {r.shipmentIdentifier: r.dateCreated.year for r in wh.table("silver", "shipment").collect()}
         assert held == {"S1": 2020, "S2": 2025, "S9": 2020}
+
+
+def test_a_feed_may_be_a_folder_of_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "shipments.parquet")
+    for ids, year in ((["S1", "S2"], 2024), (["S2", "S3"], 2025)):
+        frame(spark, "shipment", _rows(ids, created=f"{year}-01-01")).coalesce(1).write.mode("append").parquet(folder)
+        (part,) = glob.glob(os.path.join(folder, "part-*.parquet"))
+        os.rename(part, os.path.join(folder, f"{year}.parquet"))
+        os.utime(os.path.join(folder, f"{year}.parquet"), (year, year))
+    # The first arrival of a shipment counts, also when both came in files that are read together.
+    ingested = {r.shipmentIdentifier: r.dateCreated.year for r in jobs.shipment_stream_ingest(spark, scratch_dir).collect()}
+    assert ingested == {"S1": 2024, "S2": 2024, "S3": 2025}

@@ -1,8 +1,9 @@
 """Structured Streaming jobs over arriving shipment files.
 
-Both jobs read a directory of Parquet shipment files with the file source, so
+Both jobs read Parquet shipment files, and folders of such files, with the file source, so
 progress (which files were processed) lives in the query's checkpoint and a
-restarted query continues where it stopped.
+restarted query continues where it stopped.  Files that wait together share a micro-batch,
+up to ``BATCH_BYTES``, so a backlog of many small files takes few batches.
 
 * ``ingest_shipments`` appends each micro-batch, transformed as silver defines
   it, to the silver shipment table.  Every batch is written to its own
@@ -28,13 +29,17 @@ from wharfline.schemas import BRONZE_DDL, SHIPMENT_TIMES, SILVER_DDL, column_nam
 
 _SEQ = "__arrival"
 
+# Files taken into one micro-batch; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
-def shipment_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+
+def shipment_stream(spark: SparkSession, source: str, pattern: str = "*.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Shipments of the files that ``source`` names, and of those in folders that it names; it may hold wildcards."""
     return (
         spark.readStream.schema(struct(BRONZE_DDL["shipment"]))
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(source)
     )
 
 
@@ -66,18 +71,17 @@ def silver_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_shipments(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     target: str,
     quarantine: str,
     checkpoint: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Run the ingest until every file present now is processed (``availableNow``)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Inside a micro-batch, rows keep the order of the files and of the rows in them.
-        good, bad = silver_batch(batch.withColumn(_SEQ, F.monotonically_increasing_id()))
+        good, bad = silver_batch(batch)
         first = Window.partitionBy("shipmentIdentifier").orderBy(_SEQ)
         good = good.withColumn("__n", F.row_number().over(first)).where(F.col("__n") == 1).drop("__n", _SEQ)
         earlier = _batch_ids(spark, target)
@@ -87,7 +91,9 @@ def ingest_shipments(
         good.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    stream = shipment_stream(spark, source_dir, pattern, files_per_batch)
+    # Inside a micro-batch, rows arrive in the order of the files' times, then names, and of the rows in them.
+    arrival = F.struct(*[f"_metadata.{part}" for part in ("file_modification_time", "file_path", "row_index")])
+    stream = shipment_stream(spark, source, pattern, batch_bytes).withColumn(_SEQ, arrival)
     query = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
@@ -102,10 +108,10 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 
 def carrier_on_time_counts(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, pattern: str = "*.parquet", batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Keep per-carrier delivered and on-time counts current while shipment files arrive."""
-    s = shipment_stream(spark, source_dir, pattern, files_per_batch)
+    s = shipment_stream(spark, source, pattern, batch_bytes)
     arrived = parse_timestamp("actualTimeOfArrival", strict=False)
     committed = parse_timestamp("committedTimeOfArrival", strict=False)
     counts = (
