@@ -70,6 +70,7 @@ def test_a_feed_may_be_a_folder_of_files(spark, scratch_dir):
         (part,) = glob.glob(os.path.join(folder, "part-*.parquet"))
         os.rename(part, os.path.join(folder, f"{year}.parquet"))
         os.utime(os.path.join(folder, f"{year}.parquet"), (year, year))
+    assert [(r.carrier, r.delivered) for r in jobs.carrier_on_time_stream(spark, scratch_dir).collect()] == [("C1", 4)]
     # The first arrival of a shipment counts, also when both came in files that are read together.
     ingested = {r.shipmentIdentifier: r.dateCreated.year for r in jobs.shipment_stream_ingest(spark, scratch_dir).collect()}
     assert ingested == {"S1": 2024, "S2": 2024, "S3": 2025}
