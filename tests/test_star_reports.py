@@ -2,8 +2,11 @@
 
 import os
 
+from tests.fixtures import star_feeds
 from wharfline import jobs
 from wharfline.plans import layers, star_reports
+from wharfline.plans.gold import Star
+from wharfline.plans.silver import SILVER_BUILDERS
 from wharfline.schemas import GOLD_DDL, GOLD_KEYS, GOLD_TABLES
 
 
@@ -33,3 +36,18 @@ def test_the_audit_counts_rows_that_break_a_constraint(spark):
     assert found["dim_supply_plan", "productKey", "not null"] == (1, 0)
     assert found["dim_supply_plan", "locationKey", "not null"] == (1, 1)
     assert found["dim_shipment", GOLD_KEYS["dim_shipment"][0], "primary key"] == (0, 0)
+
+
+def test_facts_are_numbered_with_keys_in_place_of_what_they_name(spark, monkeypatch):
+    shuffled, dimension = {}, Star._dimension
+
+    def watched(self, name, df, *rest):
+        shuffled[name] = set(df.columns)
+        return dimension(self, name, df, *rest)
+
+    monkeypatch.setattr(Star, "_dimension", watched)
+    star = Star({name: SILVER_BUILDERS[name](rows) for name, rows in star_feeds(spark).items()})
+    for fact in ("fact_order", "dim_shipment"):
+        numbers = {r[0] for r in star.table(fact).select(GOLD_KEYS[fact][0]).collect()}
+        assert numbers == set(range(1, len(numbers) + 1))
+        assert shuffled[fact] == set(star.table(fact).columns) - {GOLD_KEYS[fact][0]}

@@ -56,18 +56,19 @@ WORKLOAD = {
 def site_workload(star: Mapping[str, DataFrame]) -> DataFrame:
     """Orders and shipments that each site handles per month, with totals per region and over all sites.
 
-    Rows are counted by their keys first, so the busiest site is one row per day when names and months are looked up.
+    Rows are counted by site key and month first, so the busiest site is one row per month when its region is looked up.
     """
-    counted = []
+    months = star["dim_date"].select("dateKey", month_text("fullDate").alias("month"))
+    events = []
     for out, (table, site, day) in WORKLOAD.items():
-        counts = star[table].groupBy(F.col(site).alias("locationKey"), F.col(day).alias("dateKey")).count()
-        counted.append(counts.select("locationKey", "dateKey", *[(F.col("count") if c == out else F.lit(0)).alias(c) for c in WORKLOAD]))
+        rows = star[table].select(F.col(site).alias("locationKey"), F.col(day).alias("dateKey")).dropna()
+        counts = rows.join(months, "dateKey").groupBy("locationKey", "month").count()
+        events.append(counts.select("locationKey", "month", *[(F.col("count") if c == out else F.lit(0)).alias(c) for c in WORKLOAD]))
+    sums = [F.sum(c).cast("long").alias(c) for c in WORKLOAD]
+    counted = reduce(DataFrame.unionByName, events).groupBy("locationKey", "month").agg(*sums)
     region = F.upper(F.coalesce(blank_to_null("geo"), F.lit("UNKNOWN")))
     sites = star["dim_location"].select("locationKey", "locationIdentifier", region.alias("region"))
-    months = star["dim_date"].select("dateKey", month_text("fullDate").alias("month"))
-    rows = reduce(DataFrame.unionByName, counted).join(sites, "locationKey").join(months, "dateKey")
-    sums = [F.sum(c).cast("long").alias(c) for c in WORKLOAD]
-    totals = rows.rollup("month", "region", "locationIdentifier").agg(F.grouping_id().alias("grouping"), *sums)
+    totals = counted.join(sites, "locationKey").rollup("month", "region", "locationIdentifier").agg(F.grouping_id().alias("grouping"), *sums)
     level = F.element_at(F.create_map(*[F.lit(v) for pair in {0: "site", 1: "region", 3: "all"}.items() for v in pair]), F.col("grouping").cast("int"))
     # The rollup's last row, over all months, is left out.
     return totals.where("grouping < 7").select(level.alias("level"), "region", "locationIdentifier", "month", *WORKLOAD)
