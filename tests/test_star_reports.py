@@ -51,3 +51,12 @@ def test_facts_are_numbered_with_keys_in_place_of_what_they_name(spark, monkeypa
         numbers = {r[0] for r in star.table(fact).select(GOLD_KEYS[fact][0]).collect()}
         assert numbers == set(range(1, len(numbers) + 1))
         assert shuffled[fact] == set(star.table(fact).columns) - {GOLD_KEYS[fact][0]}
+
+
+def test_the_audit_keeps_only_values_that_break_a_constraint(spark):
+    star = {t: spark.createDataFrame([], GOLD_DDL[t]) for t in GOLD_TABLES}
+    keys = spark.range(1, 101).selectExpr("id productKey", "if(id > 98, 'twice', 'p' || id) partNumber")
+    star["dim_product"] = star["dim_product"].unionByName(keys, allowMissingColumns=True)
+    values = star_reports.constrained_values(star)
+    found = {(r.column_name, r.value, r.checked, r.violations) for r in values.where("table_name = 'dim_product'").collect()}
+    assert found == {("productKey", None, 100, 0), ("partNumber", None, 98, 0), ("partNumber", "twice", 2, 2)}

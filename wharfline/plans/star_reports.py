@@ -74,6 +74,9 @@ def site_workload(star: Mapping[str, DataFrame]) -> DataFrame:
     return totals.where("grouping < 7").select(level.alias("level"), "region", "locationIdentifier", "month", *WORKLOAD)
 
 
+CONSTRAINT_LABELS = ("table_name", "column_name", "constraint_type")
+
+
 def declared_constraints() -> list[tuple[str, str, str, str | None]]:
     """(table, column, constraint type, parent table) of every constraint of the star."""
     found = []
@@ -88,37 +91,53 @@ def declared_constraints() -> list[tuple[str, str, str, str | None]]:
 
 
 def constrained_values(star: Mapping[str, DataFrame]) -> DataFrame:
-    """Every distinct value under a constraint: the rows checked and the rows that break it.
+    """Every distinct value that breaks a constraint, with its rows, and one row for all sound values of each constraint.
 
-    Each table is read once, and its values are counted before they meet the parents' keys, so a key that
-    millions of rows share is one row in the join.
+    Values are counted before they meet the parents' keys, so a key that millions of rows share is one row in the join.
     """
-    counted = []
+    declared, judged = declared_constraints(), []
+    # What counts as checked, and what breaks a constraint, for a value and the number of its rows.
+    rules = {
+        "primary key": ("true", "value is null or rows > 1"),
+        "unique": ("value is not null", "value is not null and rows > 1"),
+        "not null": ("true", "value is null"),
+        "foreign key": ("value is not null", "value is not null and known is null"),
+    }
+
+    def judge(values: DataFrame, kind: str) -> None:
+        checked, broken = map(F.expr, rules[kind])
+        rows = lambda condition: F.when(condition, F.col("rows")).otherwise(F.lit(0)).cast("long")
+        value = F.when(broken, F.col("value").cast("string")).alias("value")
+        judged.append(values.select("constraint", value, broken.alias("broken"), rows(checked).alias("checked"), rows(broken).alias("violations")))
+
+    references = []
     for table in GOLD_TABLES:
-        entries = []
-        for _, column, kind, parent in (c for c in declared_constraints() if c[0] == table):
-            value = F.when(F.col(column).isNotNull(), "") if kind == "not null" else F.col(column).cast("string")
-            labels = [F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("constraint_type")]
-            entries.append(F.struct(*labels, F.lit(parent).cast("string").alias("parent"), value.alias("value")))
-        exploded = star[table].select(F.explode(F.array(*entries)).alias("entry")).select("entry.*")
-        counted.append(exploded.groupBy(*exploded.columns).agg(F.count("*").alias("rows")))
-    parents = sorted({parent for _, _, _, parent in declared_constraints() if parent})
-    keys = [star[p].select(F.lit(p).alias("parent"), F.col(GOLD_KEYS[p][0]).cast("string").alias("value")) for p in parents]
+        named = []
+        for number, (_, column, kind, parent) in ((n, c) for n, c in enumerate(declared) if c[0] == table):
+            if kind == "foreign key":
+                named.append(F.struct(F.lit(number).alias("constraint"), F.lit(GOLD_TABLES.index(parent)).alias("parent"), F.col(column).alias("value")))
+                continue
+            value = F.when(F.col(column).isNotNull(), "") if kind == "not null" else F.col(column)
+            counts = star[table].groupBy(value.alias("value")).agg(F.count("*").alias("rows"))
+            judge(counts.withColumn("constraint", F.lit(number)), kind)
+        if named:
+            values = star[table].select(F.explode(F.array(*named)).alias("named")).select("named.*")
+            references.append(values.groupBy("constraint", "parent", "value").agg(F.count("*").alias("rows")))
+    parents = sorted({parent for _, _, _, parent in declared if parent})
+    keys = [star[p].select(F.lit(GOLD_TABLES.index(p)).alias("parent"), F.col(GOLD_KEYS[p][0]).alias("value")) for p in parents]
     known = reduce(DataFrame.unionByName, keys).where("value is not null").distinct().withColumn("known", F.lit(True))
-    values = reduce(DataFrame.unionByName, counted).join(known, ["parent", "value"], "left")
-    breaks = F.expr(
-        "case constraint_type when 'primary key' then value is null or rows > 1 when 'unique' then value is not null and rows > 1 "
-        "when 'not null' then value is null else value is not null and known is null end"
-    )
-    counts = F.expr("constraint_type in ('primary key', 'not null') or value is not null")
-    rows = lambda condition: F.when(condition, F.col("rows")).otherwise(F.lit(0)).cast("long")
-    labels = ["table_name", "column_name", "constraint_type", "value"]
-    return saved(values.select(*labels, rows(counts).alias("checked"), rows(breaks).alias("violations")), "constrained-values")
+    judge(reduce(DataFrame.unionByName, references).join(known, ["parent", "value"], "left"), "foreign key")
+
+    sums = [F.sum(c).alias(c) for c in ("checked", "violations")]
+    summed = reduce(DataFrame.unionByName, judged).groupBy("constraint", "value", "broken").agg(*sums)
+    labels = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(CONSTRAINT_LABELS, constraint)]) for constraint in declared])
+    labelled = summed.withColumn("label", F.element_at(labels, F.col("constraint") + 1))
+    return saved(labelled.select("label.*", "value", "checked", "violations"), "constrained-values")
 
 
 def constraint_report(values: DataFrame) -> DataFrame:
     """One row per declared constraint, also where a table is empty."""
-    labels = ["table_name", "column_name", "constraint_type"]
+    labels = list(CONSTRAINT_LABELS)
     declared = values.sparkSession.createDataFrame([c[:3] for c in declared_constraints()], ", ".join(f"{c} string" for c in labels))
     sums = values.groupBy(*labels).agg(F.sum("checked").alias("checked"), F.sum("violations").alias("violations"))
     return declared.join(sums, labels, "left").fillna(0, ["checked", "violations"])
