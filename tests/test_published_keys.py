@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import frame, jan, star_feeds
 from wharfline import jobs
+from wharfline.operators.keys import number_rows
+from wharfline.plans import gold
 from wharfline.plans.deliveries import DELIVERED, load_delivery, publish_first
 from wharfline.plans.gold import SHIPMENT_DATE_ROLES, Star
 from wharfline.plans.layers import publish_gold, published_star
@@ -71,6 +73,16 @@ def test_rolling_average_names_the_published_carrier(spark, wh, tmp_path):
     assert keys == {r.organizationKey for r in wh.table("gold", "dim_organization").where("organizationIdentifier = 'C1'").collect()}
 
 
+def test_new_records_are_numbered_without_the_texts_their_keys_stand_for(spark, wh, monkeypatch):
+    feeds, numbered = star_feeds(spark), []
+    earlier = feeds | {"shipment": feeds["shipment"].where("shipmentIdentifier in ('X2', 'X4')")}
+    publish_gold(wh, published_star(wh, silver_tables(earlier), earlier), ["fact_shipment_measures"])
+    monkeypatch.setattr(gold, "number_rows", lambda rows, *args, **more: numbered.append(rows.columns) or number_rows(rows, *args, **more))
+    publish_gold(wh, published_star(wh, silver_tables(feeds), feeds), ["fact_shipment_measures"])
+    shuffled = next(columns for columns in numbered if "shipmentIdentifier" in columns)
+    assert "carrierOrgKey" in shuffled and not {"carrierOrganizationIdentifier", *SHIPMENT_DATE_ROLES} & set(shuffled)
+
+
 def silver(feeds):
     return {feed: SILVER_BUILDERS[feed](feeds[feed]) for feed in DELIVERED}
 
