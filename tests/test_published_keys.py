@@ -1,6 +1,7 @@
 """Published keys go on naming the same record, whichever table is built next, and deliveries only add to them."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tests.fixtures import frame, jan, star_feeds
 from wharfline import jobs
 from wharfline.operators.keys import number_rows
 from wharfline.plans import gold
-from wharfline.plans.deliveries import DELIVERED, load_delivery, publish_first
+from wharfline.plans.deliveries import DELIVERED, changed_rows, load_delivery, publish_first
 from wharfline.plans.gold import SHIPMENT_DATE_ROLES, Star
 from wharfline.plans.layers import publish_gold, published_star
 from wharfline.plans.silver import SILVER_BUILDERS, silver_tables
@@ -133,3 +134,18 @@ def test_later_deliveries(spark, wh):
     assert load_delivery(wh, {"order": corrected}) == {"order": 1}
     assert_equals_full_build(wh, feeds | {"order": fixed})
     assert {r: n for r, n in keys(wh).items() if r[0] != "dim_date"} == {r: n for r, n in after.items() if r[0] != "dim_date"}
+
+
+def test_gold_holds_the_silver_rows_published_with_it(spark, wh):
+    rows = silver(star_feeds(spark))
+    # Each reading of these made-up orders gives another status.
+    status = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    publish_first(wh, rows | {"order": rows["order"].withColumn("orderType", status())})
+    kept = [sorted(tuple(r) for r in t.select("orderIdentifier", "orderType").collect()) for t in (wh.table("silver", "order"), wh.table("gold", "fact_order"))]
+    assert kept[0] == kept[1]
+
+
+def test_changed_rows_tell_which_value_is_missing(spark):
+    stored = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, None, None), (4, "x", "y")], "id int, a string, b string")
+    delivered = spark.createDataFrame([(1, "x", None), (2, None, "x"), (3, None, None), (4, "y", "x"), (5, None, None)], "id int, a string, b string")
+    assert sorted(r.id for r in changed_rows(stored, delivered, "id").collect()) == [2, 4, 5]

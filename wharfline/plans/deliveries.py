@@ -15,8 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.keys import number_rows
-from wharfline.plans.gold import FACT_REFERENCES, Star
+from wharfline.plans.gold import FACT_REFERENCES, Star, with_further_numbers
 from wharfline.plans.layers import published_star, rekey_published
 from wharfline.schemas import GOLD_DDL, GOLD_KEYS, NATURAL_KEYS, column_names
 from wharfline.sources.warehouse import Warehouse, saved
@@ -28,9 +27,9 @@ DELIVERED = (*DIMENSION_FEEDS, *FACT_FEEDS)
 
 def publish_first(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> None:
     """Publish the star of a first delivery; tables published before are replaced."""
-    build, star = warehouse.build(), published_star(warehouse, silver)
-    for feed in DELIVERED:
-        build.stage("silver", feed, silver[feed])
+    build = warehouse.build()
+    # Gold reads the silver rows as they were written, so they are cleaned once and both layers agree.
+    star = published_star(warehouse, {feed: build.stage("silver", feed, silver[feed]) for feed in DELIVERED})
     for table in (*DIMENSION_FEEDS.values(), "dim_date", *FACT_FEEDS.values()):
         setattr(star, table, build.stage("gold", table, star.table(table)))
     rekey_published(build, star)
@@ -38,10 +37,16 @@ def publish_first(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> None
 
 
 def changed_rows(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """Delivered rows that are new, or differ from the stored row in any value."""
-    values = F.struct(*[F.col(f"`{c}`") for c in stored.columns])
-    old = stored.select(F.col(key).alias("__key"), values.alias("__old"))
-    return delivered.join(old, F.col(key) == F.col("__key"), "left").where(~values.eqNullSafe(F.col("__old"))).select(stored.columns)
+    """Delivered rows that are new, or differ from the stored row in any value.
+
+    Stored rows are compared by a fingerprint of 128 bits, so that they needn't be shuffled whole.
+    """
+    values = [F.col(f"`{c}`") for c in stored.columns]
+    # Hashes pass over NULLs, so which values are NULL is hashed too.
+    nulls = [v.isNull() for v in values]
+    fingerprint = F.struct(F.xxhash64(*nulls, *values).alias("a"), F.xxhash64(*values, *nulls).alias("b"))
+    old = stored.select(F.col(key).alias("__key"), fingerprint.alias("__old"))
+    return delivered.join(old, F.col(key) == F.col("__key"), "left").where(~fingerprint.eqNullSafe(F.col("__old"))).select(stored.columns)
 
 
 def replaced(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
@@ -103,8 +108,7 @@ def updated_fact(star: Star, feed: str, table: str, changed: DataFrame | None, a
     if changed is not None:
         touched = touched.unionByName(changed.select(natural)).distinct()
     touched = saved(touched, "touched-facts")
-    again = rows.join(touched, natural, "left_semi").join(published.select(natural, key), natural, "left")
-    known = again.where(F.col(key).isNotNull())
-    new, _ = number_rows(again.where(F.col(key).isNull()).drop(key), key, [natural], start=published.count() + 1)
-    looked_up = star.resolve(known.unionByName(new), FACT_REFERENCES[table]).select(column_names(GOLD_DDL[table]))
-    return published.join(touched, natural, "left_anti").select(looked_up.columns).unionByName(looked_up)
+    columns = column_names(GOLD_DDL[table])
+    again = star.resolve(rows.join(touched, natural, "left_semi"), FACT_REFERENCES[table]).select([c for c in columns if c != key])
+    looked_up = with_further_numbers(again, published.select(natural, key), key, natural, published.count()).select(columns)
+    return published.join(touched, natural, "left_anti").select(columns).unionByName(looked_up)
