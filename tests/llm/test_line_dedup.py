@@ -2,7 +2,7 @@
 
 import random
 
-from wharfline.llm.line_dedup import remove_repeated_passages
+from wharfline.llm.line_dedup import lines_of, remove_repeated_passages, trimmed_lines_of
 
 RND = random.Random(11)
 
@@ -67,3 +67,13 @@ def test_removed_passages_are_reported(spark):
     docs = spark.createDataFrame([(1, passage), (2, "Own words. " + passage)], "doc_id long, text string")
     got = {r.doc_id: r for r in remove_repeated_passages(docs, removed="gone").collect()}
     assert got[1].gone == [] and got[2].gone == [passage] and got[2].text == "Own words. "
+
+
+def test_trimmed_lines_are_the_lines_without_white_space_at_their_ends(spark):
+    # Made up: marks side by side, odd white space, control characters.
+    texts = ["", "\n", "a. b! c? d", "a.  b \n\n . c. \n", "a\t\r\nb \x0b. \x0c", "一。二！ 三？", "a\x01b. c\n d", " a.b ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text", f"{lines_of('text')} as cut", f"{trimmed_lines_of('text')} as said").collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.said == (None if r.text is None else [line.rstrip(" \t\n\v\f\r") for line in r.cut])
+        assert r.text is None or "".join(r.cut) == r.text

@@ -42,9 +42,9 @@ MIN_STRETCH_WORDS = 5
 
 
 def lines_of(text: str) -> str:
-    marked = f"`{text}`"
-    for end in LINE_ENDS:
-        marked = f"replace({marked}, '{end}', '{end}{CUT}')"
+    # Looking for a mark is many times faster than replacing it, and most texts hold few of them.
+    ends = ", ".join(f"'{end}'" for end in LINE_ENDS)
+    marked = f"aggregate(array({ends}), `{text}`, (t, end) -> if(contains(t, end), replace(t, end, end || '{CUT}'), t))"
     pattern = "|".join(rf"(?<=\\Q{end}\\E)" for end in LINE_ENDS)
     return f"if(contains(`{text}`, '{CUT}'), split(`{text}`, '{pattern}'), split({marked}, '{CUT}'))"
 
@@ -53,17 +53,26 @@ def words_in(text: str) -> str:
     return f"regexp_count({text}, '{WORD}')".replace("\\", "\\\\")
 
 
-def trimmed(line: str) -> str:
-    return f"trim(trailing '{WHITE_SPACE}' from {line})"
+def trimmed_lines_of(text: str) -> str:
+    """The lines of ``lines_of`` without the white space at their ends.
+
+    Further line breaks mark the other ends, in place of the space there.
+    """
+    ends = ", ".join(f"'{end}'" for end in LINE_ENDS if end != "\n")
+    marked = f"aggregate(array({ends}), `{text}`, (t, end) -> if(contains(t, end), replace(t, end, rtrim(end) || '\n'), t))"
+    # Trimming spaces alone is faster, and does where the text has no other white space.
+    others = " or ".join(f"contains(`{text}`, '{c}')" for c in WHITE_SPACE if c not in " \n")
+    lines = f"split({marked}, '\n')"
+    return f"if({others}, transform({lines}, s -> trim(trailing '{WHITE_SPACE}' from s)), transform({lines}, s -> rtrim(s)))"
 
 
 def passage_hashes(docs: DataFrame, min_words: int) -> DataFrame:
     """Per distinct (id, text): the rolling hashes with the first and last line that each covers."""
-    lines = docs.select("id", F.xxhash64("text").alias("text_hash"), F.expr(lines_of("text")).alias("lines"))
+    lines = docs.select("id", F.xxhash64("text").alias("text_hash"), F.expr(trimmed_lines_of("text")).alias("lines"))
     # Counting spaces is several times faster than looking for words.  It misses words only in writing of three bytes or more
     # a character; where these could make a difference, the words are looked for.
-    spaces = "length(s) - length(replace(replace(s, '\t', ''), ' ', ''))"
-    each = f"transform(transform(lines, s -> {trimmed('s')}), (s, i) -> struct(i as at, s as said, {spaces} + 1 as n, (octet_length(s) - length(s)) div 2 as more))"
+    spaces = "octet_length(s) - octet_length(replace(if(contains(s, '\t'), replace(s, '\t', ''), s), ' ', ''))"
+    each = f"transform(lines, (s, i) -> struct(i as at, s as said, {spaces} + 1 as n, (octet_length(s) - length(s)) div 2 as more))"
     unsure = " or ".join(f"s.n < {least} and s.n + s.more >= {least}" for least in (MIN_STRETCH_WORDS, min_words))
     counted = f"s -> struct(s.at, xxhash64(s.said) as h, if({unsure}, {words_in('s.said')}, s.n) as n)"
     hashed = lines.select("id", "text_hash", F.expr(f"transform(filter({each}, s -> s.said != ''), {counted})").alias("lines"))
@@ -78,14 +87,18 @@ def stretches_of(size: int) -> str:
 
     Looking from both ends, a repeated passage is covered up to its last line.  Two lines are always taken.
     """
+    if size == 2:
+        pairs = "slice(lines, 1, greatest(size(lines) - 1, 0)), slice(lines, 2, size(lines))"
+        each = f"if(a.n + b.n >= {MIN_STRETCH_WORDS}, struct(a.at as first, b.at as last, xxhash64(a.h, b.h) as hash), null)"
+        return f"filter(zip_with({pairs}, (a, b) -> {each}), p -> p is not null)"
     held = [f"lines[i + {k}]" for k in range(size)]
     words = [f"{line}.n" for line in held]
-    enough = f"{' + '.join(words)} >= {MIN_STRETCH_WORDS}"
-    if size > 2:
-        enough += f" and least({' + '.join(words[1:])}, {' + '.join(words[:-1])}) < {MIN_STRETCH_WORDS}"
+    # The second line is never left out.  As each line has a word, most are too long for that, which is seen before others are read.
+    enough = f"s.n <= {MIN_STRETCH_WORDS + 1 - size} and {' + '.join(words)} >= {MIN_STRETCH_WORDS}"
+    enough += f" and least({' + '.join(words[1:])}, {' + '.join(words[:-1])}) < {MIN_STRETCH_WORDS}"
     hashes = f"xxhash64({', '.join(f'{line}.h' for line in held)})"
     each = f"if({enough}, struct({held[0]}.at as first, {held[-1]}.at as last, {hashes} as hash), null)"
-    return f"filter(transform(slice(lines, {size}, size(lines)), (s, i) -> {each}), p -> p is not null)"
+    return f"filter(transform(slice(lines, 2, greatest(size(lines) - {size - 1}, 0)), (s, i) -> {each}), p -> p is not null)"
 
 
 def repeated_parts(hashes: DataFrame) -> DataFrame:
@@ -119,22 +132,27 @@ def remove_repeated_passages(
     matched = docs.sparkSession.read.schema(joined_texts.schema).parquet(path)
 
     # Equal hashes of different bytes: none are to be expected, and what they mark stays.
-    said = matched.where(f"`{parts}` is not null").select(F.expr(lines_of(text_col)).alias("lines"), F.col(parts).alias("parts"))
-    # The lines are cut once per text, before its parts become rows.
-    part = f"struct(p.hash, if(size(lines) > p.last, array_join(transform(slice(lines, p.first + 1, p.last - p.first + 1), s -> {trimmed('s')}), ''), null) as said)"
+    said = matched.where(f"`{parts}` is not null").select(F.expr(trimmed_lines_of(text_col)).alias("lines"), F.col(parts).alias("parts"))
+    # The lines are cut and trimmed once per text, before its parts become rows.
+    part = "struct(p.hash, if(size(lines) > p.last, array_join(slice(lines, p.first + 1, p.last - p.first + 1), ''), null) as said)"
     said = said.select(F.explode(F.expr(f"transform(parts, p -> {part})")).alias("part")).select("part.*")
     clashes = [r["hash"] for r in said.distinct().groupBy("hash").count().where("count > 1").collect()]
     is_copy = "p.copy" + (f" and p.hash not in ({', '.join(map(str, clashes))})" if clashes else "")
 
     # Neighbouring or overlapping copies make up one chunk.
-    copies = f"array_sort(transform(filter(`{parts}`, p -> {is_copy}), p -> struct(p.first, p.last)))"
+    # The parts are in order; a chunk joins the list when the next one begins.
+    copies = f"filter(`{parts}`, p -> {is_copy})"
+    chunk = "struct<first:int,last:int>"
     joined = (
-        f"aggregate({copies}, cast(array() as array<struct<first:int,last:int>>), (a, p) -> if(size(a) > 0 and p.first <= element_at(a, -1).last + 1, "
-        "concat(slice(a, 1, size(a) - 1), array(struct(element_at(a, -1).first as first, greatest(element_at(a, -1).last, p.last) as last))), "
-        "concat(a, array(struct(p.first as first, p.last as last)))))"
+        f"aggregate({copies}, struct(cast(array() as array<{chunk}>) as done, cast(null as {chunk}) as open), (a, p) -> if(p.first <= a.open.last + 1, "
+        "struct(a.done as done, struct(a.open.first as first, greatest(a.open.last, p.last) as last) as open), "
+        "struct(if(a.open is null, a.done, concat(a.done, array(a.open))) as done, struct(p.first as first, p.last as last) as open)), "
+        "a -> if(a.open is null, a.done, concat(a.done, array(a.open))))"
     )
     said_in = f"array_join(slice(`{lines}`, c.first + 1, c.last - c.first + 1), '')"
-    long_enough = f"filter(`{chunks}`, c -> {words_in(said_in)} >= {min_words})"
+    # The beginning of most chunks has enough words, so the rest need not be looked through.
+    beginning = f"left({said_in}, {12 * min_words})"
+    long_enough = f"filter(`{chunks}`, c -> {words_in(beginning)} >= {min_words} or {words_in(said_in)} >= {min_words})"
     out = matched.withColumn(lines, F.when(F.col(parts).isNotNull(), F.expr(lines_of(text_col))))
     out = out.withColumn(chunks, F.expr(joined))
     out = out.withColumn(chunks, F.expr(long_enough))
